@@ -137,12 +137,12 @@ WINDOW w AS (PARTITION BY user_id ORDER BY timestamp, action_type,
 
 
 def _count_map(names: Sequence[str], count_cols: Sequence[str]) -> Column:
-    """A map<string,bigint> from feature names to already aggregated count columns."""
+    """A map<string,bigint> from feature names to aggregated count columns (null is 0)."""
     if not names:
         return F.create_map().cast("map<string,bigint>")
     return F.map_from_arrays(
         F.array(*[F.lit(n) for n in names]),
-        F.array(*[F.col(c).cast("long") for c in count_cols]),
+        F.array(*[F.coalesce(F.col(c), F.lit(0)).cast("long") for c in count_cols]),
     )
 
 
@@ -165,67 +165,74 @@ def category_list(activity: DataFrame, cutoff=None) -> list[str]:
     return _checked([r[0] for r in rows], "action_category")
 
 
-def user_feature_aggregate(
-    events: DataFrame,
-    group: Sequence[str],
-    categories: Iterable[str],
-    actions: Iterable[str],
-) -> DataFrame:
-    """One aggregate per group (user, or user and cutoff) over events that already
-    carry ``prev_timestamp`` and ``gap_hours``.  Category and action counts are
-    left as columns ``_cat_<i>`` and ``_act_<i>`` in the order given."""
-    categories, actions = list(categories), list(actions)
+def masked_feature_aggs(
+    mask: Column, sfx: str, categories: Sequence[str], actions: Sequence[str]
+) -> list[Column]:
+    """Aggregate expressions of the activity features over the rows where ``mask``
+    holds, named with the suffix ``sfx``.  Several masks (one per cutoff) can share
+    one pass over the events.  Events must carry ``prev_timestamp`` and
+    ``gap_hours``; because earlier events of a user come first, the gaps of rows
+    before any cutoff are the same whether or not later rows are present."""
     lo, hi = BUSINESS_HOURS
+    ts, prev = F.col("timestamp"), F.col("prev_timestamp")
+
+    def when(c: Column) -> Column:
+        return F.when(mask, c)
+
     aggs = [
-        F.count(F.lit(1)).alias("total_actions"),
-        F.count_if(
-            F.col("prev_timestamp").isNull() | (F.col("prev_timestamp") != F.col("timestamp"))
-        ).alias("active_days"),
-        F.sum("duration_seconds").alias("_dur_sum"),
-        F.avg("duration_seconds").alias("_dur_avg"),
-        F.stddev_samp("duration_seconds").alias("_dur_std"),
-        F.count_if(F.hour("timestamp").between(lo, hi)).alias("_business"),
-        F.min("timestamp").alias("_first"),
-        F.max("timestamp").alias("_last"),
-        F.avg("gap_hours").alias("_gap_avg"),
-        F.stddev_samp("gap_hours").alias("_gap_std"),
-        F.count_if(F.col("action_type") == FEATURE_VIEW_ACTION).alias("feature_views"),
+        F.count_if(mask).alias(f"total_actions{sfx}"),
+        F.count_if(mask & (prev.isNull() | (prev != ts))).alias(f"active_days{sfx}"),
+        F.sum(when(F.col("duration_seconds"))).alias(f"_dur_sum{sfx}"),
+        F.avg(when(F.col("duration_seconds"))).alias(f"_dur_avg{sfx}"),
+        F.stddev_samp(when(F.col("duration_seconds"))).alias(f"_dur_std{sfx}"),
+        F.count_if(mask & F.hour(ts).between(lo, hi)).alias(f"_business{sfx}"),
+        F.min(when(ts)).alias(f"_first{sfx}"),
+        F.max(when(ts)).alias(f"_last{sfx}"),
+        F.avg(when(F.col("gap_hours"))).alias(f"_gap_avg{sfx}"),
+        F.stddev_samp(when(F.col("gap_hours"))).alias(f"_gap_std{sfx}"),
+        F.count_if(mask & (F.col("action_type") == FEATURE_VIEW_ACTION)).alias(f"feature_views{sfx}"),
     ]
     aggs += [
-        F.count_if(F.col("action_category") == F.lit(c)).alias(f"_cat_{i}")
+        F.count_if(mask & (F.col("action_category") == F.lit(c))).alias(f"_cat{sfx}_{i}")
         for i, c in enumerate(categories)
     ]
     aggs += [
-        F.count_if(F.col("action_type") == F.lit(a)).alias(f"_act_{i}") for i, a in enumerate(actions)
+        F.count_if(mask & (F.col("action_type") == F.lit(a))).alias(f"_act{sfx}_{i}")
+        for i, a in enumerate(actions)
     ]
-    return events.groupBy(*group).agg(*aggs)
+    return aggs
 
 
-def finish_features(agg: DataFrame, signups: DataFrame, category_map: Column, action_map: Column) -> DataFrame:
-    """Turn the raw aggregate into the feature columns, with sign-up based recency.
-
-    ``signups`` holds one row per user_id with its ``signup_date``; users without
-    one get 0 days.
-    """
-    joined = agg.join(signups, on="user_id", how="left")
+def feature_exprs(sfx: str, categories: Sequence[str], actions: Sequence[str]) -> dict[str, Column]:
+    """The finished feature columns built from ``masked_feature_aggs`` output with
+    the same suffix; needs a ``signup_date`` column (null means 0 days).  Every
+    value is defined: a user without events gets zeros and all-zero maps."""
     zero = F.lit(0.0)
 
-    def days(ts: str) -> Column:
-        return F.coalesce(floor_days("signup_date", ts), F.lit(0)).cast("long")
-
-    return joined.select(
-        "*",
-        F.coalesce(F.col("_dur_sum"), F.lit(0)).cast("long").alias("total_duration"),
-        round_half_even(F.coalesce(F.col("_dur_avg"), zero), 2).alias("avg_duration"),
-        round_half_even(F.coalesce(F.col("_dur_std"), zero), 2).alias("std_duration"),
-        category_map.alias("category_counts"),
-        action_map.alias("action_counts"),
-        round_half_even(F.col("_business") / F.col("total_actions"), 2).alias("business_hours_ratio"),
-        days("_first").alias("days_to_first_action"),
-        days("_last").alias("days_to_last_action"),
-        round_half_even(F.coalesce(F.col("_gap_avg"), zero), 2).alias("avg_hours_between_actions"),
-        round_half_even(F.coalesce(F.col("_gap_std"), zero), 2).alias("std_hours_between_actions"),
-    )
+    def n(c: str) -> Column:
+        return F.coalesce(F.col(c), F.lit(0)).cast("long")
+
+    def days(c: str) -> Column:
+        return F.coalesce(floor_days("signup_date", c), F.lit(0)).cast("long")
+
+    total = n(f"total_actions{sfx}")
+    return {
+        "total_actions": total,
+        "active_days": n(f"active_days{sfx}"),
+        "total_duration": n(f"_dur_sum{sfx}"),
+        "avg_duration": round_half_even(F.coalesce(F.col(f"_dur_avg{sfx}"), zero), 2),
+        "std_duration": round_half_even(F.coalesce(F.col(f"_dur_std{sfx}"), zero), 2),
+        "category_counts": _count_map(categories, [f"_cat{sfx}_{i}" for i in range(len(categories))]),
+        "action_counts": _count_map(actions, [f"_act{sfx}_{i}" for i in range(len(actions))]),
+        "business_hours_ratio": round_half_even(
+            F.coalesce(F.try_divide(n(f"_business{sfx}").cast("double"), total.cast("double")), zero), 2
+        ),
+        "days_to_first_action": days(f"_first{sfx}"),
+        "days_to_last_action": days(f"_last{sfx}"),
+        "avg_hours_between_actions": round_half_even(F.coalesce(F.col(f"_gap_avg{sfx}"), zero), 2),
+        "std_hours_between_actions": round_half_even(F.coalesce(F.col(f"_gap_std{sfx}"), zero), 2),
+        "feature_views": n(f"feature_views{sfx}"),
+    }
 
 
 FEATURE_COLUMNS = [
@@ -272,11 +279,12 @@ def activity_features_as_of(
     if categories is None:
         categories = category_list(activity, cutoff)
     top_actions, categories = list(top_actions), list(categories)
-    agg = user_feature_aggregate(with_previous_event(events), ["user_id"], categories, top_actions)
-    cat_map = _count_map(categories, [f"_cat_{i}" for i in range(len(categories))])
-    act_map = _count_map(top_actions, [f"_act_{i}" for i in range(len(top_actions))])
-    out = finish_features(agg, signups_by_user(leads), cat_map, act_map)
-    return out.select("user_id", *FEATURE_COLUMNS)
+    agg = with_previous_event(events).groupBy("user_id").agg(
+        *masked_feature_aggs(F.lit(True), "", categories, top_actions)
+    )
+    exprs = feature_exprs("", categories, top_actions)
+    out = agg.join(signups_by_user(leads), on="user_id", how="left")
+    return out.select("user_id", *[exprs[c].alias(c) for c in FEATURE_COLUMNS])
 
 
 # ---------------------------------------------------------------- other activity views
@@ -431,42 +439,60 @@ def run_value_counts(spark: SparkSession, base: str, table: str = "activity", co
     return value_counts(read_table(spark, base, table), column)
 
 
-ACTIVITY_FEATURES_AS_OF_SQL = """
-WITH cut AS (SELECT max(timestamp) AS c FROM activity),
-e AS (SELECT a.* FROM activity a, cut WHERE a.timestamp < cut.c),
+def features_sql(cutoff: str, users: str) -> str:
+    """DuckDB SQL for the activity features of the users in ``users`` (a query
+    returning user_id) from the events before ``cutoff`` (an SQL expression).
+    Users without events get zeros and all-zero maps."""
+    return f"""
+WITH e AS (SELECT * FROM activity WHERE timestamp < ({cutoff})),
 top AS (SELECT action_type FROM e GROUP BY action_type ORDER BY count(*) DESC, action_type LIMIT 10),
 cats AS (SELECT DISTINCT action_category FROM e WHERE action_category IS NOT NULL),
+u AS (SELECT DISTINCT user_id FROM ({users})),
 g AS (SELECT *, date_diff('microsecond', lag(timestamp) OVER (PARTITION BY user_id ORDER BY timestamp),
                           timestamp) / 3600000000.0 AS gap FROM e),
 s AS (SELECT user_id, min(signup_date) AS signup_date FROM (SELECT DISTINCT * FROM leads) GROUP BY user_id),
-u AS (
-  SELECT user_id, count(*)::BIGINT AS total_actions, count(DISTINCT timestamp)::BIGINT AS active_days,
-         coalesce(sum(duration_seconds), 0)::BIGINT AS total_duration,
-         round_even(coalesce(avg(duration_seconds), 0) * 100, 0) / 100 AS avg_duration,
-         round_even(coalesce(stddev_samp(duration_seconds), 0) * 100, 0) / 100 AS std_duration,
-         round_even(count(*) FILTER (WHERE hour(timestamp) BETWEEN 9 AND 17) / count(*) * 100, 0) / 100
-           AS business_hours_ratio,
-         min(timestamp) AS f, max(timestamp) AS l,
-         round_even(coalesce(avg(gap), 0) * 100, 0) / 100 AS avg_hours_between_actions,
-         round_even(coalesce(stddev_samp(gap), 0) * 100, 0) / 100 AS std_hours_between_actions,
-         count(*) FILTER (WHERE action_type = 'view_features')::BIGINT AS feature_views
+x AS (
+  SELECT user_id, count(*) AS total_actions, count(DISTINCT timestamp) AS active_days,
+         sum(duration_seconds) AS total_duration, avg(duration_seconds) AS avg_duration,
+         stddev_samp(duration_seconds) AS std_duration,
+         count(*) FILTER (WHERE hour(timestamp) BETWEEN 9 AND 17) / count(*) AS business_hours_ratio,
+         min(timestamp) AS f, max(timestamp) AS l, avg(gap) AS avg_gap, stddev_samp(gap) AS std_gap,
+         count(*) FILTER (WHERE action_type = 'view_features') AS feature_views
   FROM g GROUP BY user_id),
 cc AS (
-  SELECT u.user_id, map_from_entries(list((c.action_category, coalesce(x.n, 0)::BIGINT))) AS category_counts
+  SELECT u.user_id, map_from_entries(list((c.action_category, coalesce(y.n, 0)::BIGINT))) AS category_counts
   FROM u CROSS JOIN cats c
-  LEFT JOIN (SELECT user_id, action_category, count(*) AS n FROM e GROUP BY ALL) x
-    ON x.user_id = u.user_id AND x.action_category = c.action_category
+  LEFT JOIN (SELECT user_id, action_category, count(*) AS n FROM e GROUP BY ALL) y
+    ON y.user_id = u.user_id AND y.action_category = c.action_category
   GROUP BY u.user_id),
 ac AS (
-  SELECT u.user_id, map_from_entries(list((t.action_type, coalesce(x.n, 0)::BIGINT))) AS action_counts
+  SELECT u.user_id, map_from_entries(list((t.action_type, coalesce(y.n, 0)::BIGINT))) AS action_counts
   FROM u CROSS JOIN top t
-  LEFT JOIN (SELECT user_id, action_type, count(*) AS n FROM e GROUP BY ALL) x
-    ON x.user_id = u.user_id AND x.action_type = t.action_type
+  LEFT JOIN (SELECT user_id, action_type, count(*) AS n FROM e GROUP BY ALL) y
+    ON y.user_id = u.user_id AND y.action_type = t.action_type
   GROUP BY u.user_id)
-SELECT u.user_id, total_actions, active_days, total_duration, avg_duration, std_duration,
-       cc.category_counts, ac.action_counts, business_hours_ratio,
-       coalesce(floor(date_diff('microsecond', s.signup_date, f) / 86400000000.0), 0)::BIGINT AS days_to_first_action,
-       coalesce(floor(date_diff('microsecond', s.signup_date, l) / 86400000000.0), 0)::BIGINT AS days_to_last_action,
-       avg_hours_between_actions, std_hours_between_actions, feature_views
-FROM u JOIN cc USING (user_id) JOIN ac USING (user_id) LEFT JOIN s USING (user_id)
+SELECT u.user_id,
+       coalesce(x.total_actions, 0)::BIGINT AS total_actions,
+       coalesce(x.active_days, 0)::BIGINT AS active_days,
+       coalesce(x.total_duration, 0)::BIGINT AS total_duration,
+       round_even(coalesce(x.avg_duration, 0) * 100, 0) / 100 AS avg_duration,
+       round_even(coalesce(x.std_duration, 0) * 100, 0) / 100 AS std_duration,
+       coalesce(cc.category_counts, MAP {{}}::MAP(VARCHAR, BIGINT)) AS category_counts,
+       coalesce(ac.action_counts, MAP {{}}::MAP(VARCHAR, BIGINT)) AS action_counts,
+       round_even(coalesce(x.business_hours_ratio, 0) * 100, 0) / 100 AS business_hours_ratio,
+       coalesce(floor(date_diff('microsecond', s.signup_date, x.f) / 86400000000.0), 0)::BIGINT
+         AS days_to_first_action,
+       coalesce(floor(date_diff('microsecond', s.signup_date, x.l) / 86400000000.0), 0)::BIGINT
+         AS days_to_last_action,
+       round_even(coalesce(x.avg_gap, 0) * 100, 0) / 100 AS avg_hours_between_actions,
+       round_even(coalesce(x.std_gap, 0) * 100, 0) / 100 AS std_hours_between_actions,
+       coalesce(x.feature_views, 0)::BIGINT AS feature_views
+FROM u LEFT JOIN x USING (user_id) LEFT JOIN cc USING (user_id) LEFT JOIN ac USING (user_id)
+LEFT JOIN s USING (user_id)
 """
+
+
+ACTIVITY_FEATURES_AS_OF_SQL = features_sql(
+    "SELECT max(timestamp) FROM activity",
+    "SELECT user_id FROM activity WHERE timestamp < (SELECT max(timestamp) FROM activity)",
+)
