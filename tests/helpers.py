@@ -47,15 +47,11 @@ def _norm(v):
         return None if pd.isna(v) else v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict())
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple, np.ndarray)):
-        items = list(v)
-        if items and isinstance(items[0], tuple) and len(items[0]) == 2 and not isinstance(items[0][0], dict):
-            # map rendered as a list of key/value pairs
-            return tuple(sorted((k, _norm(x)) for k, x in items))
-        return tuple(_norm(x) for x in items)
-    if hasattr(v, "asDict"):
         return tuple(_norm(x) for x in v)
     if v is pd.NaT:
         return None
