@@ -273,18 +273,28 @@ def activity_features_as_of(
     unless ``top_actions`` fixes the list (as a saved model does); the per-category
     counts cover every category seen before the cutoff unless ``categories`` is given.
     """
-    events = before(activity, cutoff)
     if top_actions is None:
         top_actions = top_action_list(activity, TOP_ACTIONS, cutoff)
     if categories is None:
         categories = category_list(activity, cutoff)
     top_actions, categories = list(top_actions), list(categories)
-    agg = with_previous_event(events).groupBy("user_id").agg(
-        *masked_feature_aggs(F.lit(True), "", categories, top_actions)
-    )
-    exprs = feature_exprs("", categories, top_actions)
+    agg = user_activity_aggregate(activity, cutoff, categories, top_actions)
     out = agg.join(signups_by_user(leads), on="user_id", how="left")
-    return out.select("user_id", *[exprs[c].alias(c) for c in FEATURE_COLUMNS])
+    return finish_user_features(out, categories, top_actions)
+
+
+def user_activity_aggregate(activity: DataFrame, cutoff, categories: Sequence[str], actions: Sequence[str]) -> DataFrame:
+    """The raw per-user aggregate of the events before ``cutoff``; finish it with
+    ``finish_user_features`` once a ``signup_date`` column is joined on."""
+    events = before(activity, cutoff)
+    return with_previous_event(events).groupBy("user_id").agg(
+        *masked_feature_aggs(F.lit(True), "", list(categories), list(actions))
+    )
+
+
+def finish_user_features(agg: DataFrame, categories: Sequence[str], actions: Sequence[str]) -> DataFrame:
+    exprs = feature_exprs("", list(categories), list(actions))
+    return agg.select("user_id", *[exprs[c].alias(c) for c in FEATURE_COLUMNS])
 
 
 # ---------------------------------------------------------------- other activity views

@@ -1,0 +1,16 @@
+"""Structured Streaming jobs.
+
+Every stream reads landed files with the file source, keeps its progress and
+state in a checkpoint folder, and writes each micro-batch with ``foreachBatch``
+into a folder named by the batch id, overwriting it.  A replayed batch after a
+restart therefore replaces its own output instead of adding rows, and the final
+result is read from the sink: the newest row of every key across batches.
+"""
+
+from __future__ import annotations
+
+
+def single_file_glob(path: str) -> str:
+    """A glob matching exactly one file, for sources that need a folder or glob:
+    the last character becomes a one-character class."""
+    return f"{path[:-1]}[{path[-1]}]"
