@@ -101,3 +101,56 @@ def cast_known_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
             for c in df.columns
         ]
     )
+
+
+# ---------------------------------------------------------------- CSV files
+
+# Timestamps are written with microseconds so a round trip keeps them exactly.
+CSV_WRITE_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read header CSV (quoted fields may hold commas; an empty field is null),
+    then cast the declared columns by name.  Extra columns pass through as text
+    and declared columns may be missing (labels are optional when scoring)."""
+    raw = (
+        spark.read.option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+    declared = {f.name: f.dataType for f in schema.fields}
+    cols = []
+    for c in raw.columns:
+        if c not in declared:
+            cols.append(F.col(f"`{c}`"))
+        elif isinstance(declared[c], T.TimestampNTZType):
+            text = F.regexp_replace(F.col(f"`{c}`"), "T", " ")
+            cols.append(F.to_timestamp_ntz(text).alias(c))
+        elif isinstance(declared[c], T.BooleanType):
+            cols.append(F.lower(F.col(f"`{c}`")).cast("boolean").alias(c))
+        else:
+            cols.append(F.col(f"`{c}`").cast(declared[c]).alias(c))
+    return raw.select(*cols)
+
+
+def read_leads_csv(spark: SparkSession, path: str) -> DataFrame:
+    return read_csv_table(spark, path, LEADS_SCHEMA)
+
+
+def read_activity_csv(spark: SparkSession, path: str) -> DataFrame:
+    return read_csv_table(spark, path, ACTIVITY_SCHEMA)
+
+
+def write_csv_table(df: DataFrame, path: str) -> None:
+    """Write header CSV, replacing earlier output, keeping microseconds."""
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampNTZFormat", CSV_WRITE_TIMESTAMP_FORMAT)
+        .csv(path)
+    )
