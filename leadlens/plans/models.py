@@ -3,8 +3,10 @@
 Every fit is a distributed ``pyspark.ml`` fit.  The scikit-learn style settings
 of the lead model are translated once here:
 
-* logistic regression minimises sum(log loss) + penalty / C; Spark minimises
-  mean(log loss) + regParam * penalty, so regParam = 1 / (C * n), unscaled;
+* logistic regression minimises sum(log loss) + penalty / C; with the l2
+  penalty this is solved exactly by Newton steps (``plans/logistic.py``); with
+  l1, Spark minimises mean(log loss) + regParam * penalty, so
+  regParam = 1 / (C * n), unscaled;
 * a split minimum of s rows and a leaf minimum of m rows become
   ``minInstancesPerNode = max(m, ceil(s / 2))``, which meets both bounds;
 * class-balanced models carry a ``weight`` column of n / (2 * class rows).
@@ -31,6 +33,7 @@ from leadlens.plans.encoding import (
     fit_feature_vocabulary,
     vocabulary_entries,
 )
+from leadlens.plans.logistic import fit_l2_logistic
 from leadlens.plans.training_set import (
     DEFAULT_TRAIN_END,
     DEFAULT_VAL_END,
@@ -166,9 +169,16 @@ class FittedRows:
         return self.encoded.where(F.col("split").isin(list(splits)))
 
 
+def fit_logistic_on(train: DataFrame, C: float = 1.0, penalty: str = "l2", n_rows: int | None = None):
+    """Logistic regression on encoded rows.  The l2 problem has a unique optimum
+    and is solved exactly by distributed Newton steps; l1 uses Spark's OWL-QN."""
+    if penalty == "l2":
+        return fit_l2_logistic(train, C)
+    return logistic(train.count() if n_rows is None else n_rows, C, penalty).fit(train)
+
+
 def fit_logistic(rows: FittedRows, C: float = 1.0, penalty: str = "l2"):
-    train = rows.part("train")
-    return logistic(train.count(), C, penalty).fit(train)
+    return fit_logistic_on(rows.part("train"), C, penalty)
 
 
 def fit_decision_tree(rows: FittedRows, max_depth: int = 5, min_leaf: int = 50, min_split: int = 2):
