@@ -41,7 +41,8 @@ def _misra_gries(counters: int):
                 # the non-positive ones: the mergeable Misra-Gries reduction.
                 cut = sorted(counts.values(), reverse=True)[counters]
                 counts = {k: v - cut for k, v in counts.items() if v > cut}
-        yield pd.DataFrame({"action_type": list(counts), "n": list(counts.values())}, columns=["action_type", "n"])
+        if counts:
+            yield pd.DataFrame({"action_type": list(counts), "n": list(counts.values())})
 
     return summarise
 

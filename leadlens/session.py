@@ -8,7 +8,6 @@ its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -21,6 +20,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -97,6 +97,3 @@ def read_text_file(spark: SparkSession, uri: str) -> str:
     rows = spark.read.text(uri, wholetext=True).collect()
     return rows[0][0] if rows else ""
 
-
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in {"1", "true", "yes"}
