@@ -79,13 +79,24 @@ def _bucket(ts: Column, unit: str) -> Column:
     return F.floor(micros / F.lit(BUCKET_MICROS[unit])).cast("long")
 
 
-def with_previous_event(events: DataFrame, bucket_unit: str = "hour") -> DataFrame:
+# A user with more events than this has its ordering window split by hour, so
+# no task sorts more than about an hour of one user's events.
+HEAVY_USER_ROWS = 2_000_000
+
+
+def with_previous_event(
+    events: DataFrame, bucket_unit: str = "hour", heavy_rows: int = HEAVY_USER_ROWS
+) -> DataFrame:
     """Add ``prev_timestamp`` and ``gap_hours`` to every event.
 
     Within a user, rows are ordered by timestamp, then action_type, then
     action_category and duration_seconds with nulls first.  The ordering window
-    runs per (user, time bucket); the first row of a bucket takes the latest time
-    of the user's previous non-empty bucket, found from one small row per bucket.
+    runs per (user, bucket): users with more than ``heavy_rows`` events get one
+    bucket per hour, all others a single bucket.  The first row of a bucket takes
+    the latest time of the user's previous non-empty bucket from a small
+    per-bucket table.  The heavy users are found by one partially aggregated
+    count; there are at most rows / ``heavy_rows`` of them, so their id list is
+    broadcast.
     """
     tie_order = [
         F.col("timestamp").asc(),
@@ -93,7 +104,16 @@ def with_previous_event(events: DataFrame, bucket_unit: str = "hour") -> DataFra
         F.col("action_category").asc_nulls_first(),
         F.col("duration_seconds").asc_nulls_first(),
     ]
-    b = events.withColumn("_bucket", _bucket(F.col("timestamp"), bucket_unit))
+    heavy = (
+        events.groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > heavy_rows)
+        .select("user_id", F.lit(True).alias("_heavy"))
+    )
+    b = events.join(F.broadcast(heavy), on="user_id", how="left")
+    b = b.withColumn(
+        "_bucket", F.when(F.col("_heavy"), _bucket(F.col("timestamp"), bucket_unit)).otherwise(F.lit(0).cast("long"))
+    ).drop("_heavy")
     inner = Window.partitionBy("user_id", "_bucket").orderBy(*tie_order)
     b = b.withColumn("_prev_in_bucket", F.lag("timestamp").over(inner))
     bucket_last = b.groupBy("user_id", "_bucket").agg(F.max("timestamp").alias("_bucket_max"))

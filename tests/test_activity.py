@@ -102,3 +102,12 @@ def test_gaps_sum_to_span(spark, sf001):
         )
     )
     assert bad.count() == 0
+
+
+@pytest.mark.parametrize("heavy_rows", [0, 50])
+def test_gaps_with_split_heavy_users_match_sql(spark, sf001, heavy_rows):
+    activity = read_activity(spark, sf001)
+    gaps = act.with_previous_event(activity, heavy_rows=heavy_rows).select(
+        "user_id", "timestamp", "action_category", "action_type", "duration_seconds", "prev_timestamp", "gap_hours"
+    )
+    assert_same(gaps, duck(sf001), act.ACTION_GAPS_SQL, rel=1e-12)
