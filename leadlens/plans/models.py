@@ -169,10 +169,21 @@ class FittedRows:
         return self.encoded.where(F.col("split").isin(list(splits)))
 
 
+# Newton steps hold a dense (d+1) x (d+1) Hessian per task; wider vocabularies
+# use Spark's quasi-Newton solver instead.
+MAX_NEWTON_FEATURES = 2_000
+
+
+def newton_fits(encoded: DataFrame) -> bool:
+    row = encoded.select(F.col("features")).first()
+    return row is not None and row["features"].size <= MAX_NEWTON_FEATURES
+
+
 def fit_logistic_on(train: DataFrame, C: float = 1.0, penalty: str = "l2", n_rows: int | None = None):
     """Logistic regression on encoded rows.  The l2 problem has a unique optimum
-    and is solved exactly by distributed Newton steps; l1 uses Spark's OWL-QN."""
-    if penalty == "l2":
+    and is solved exactly by distributed Newton steps (very wide vocabularies
+    use Spark's L-BFGS); l1 uses Spark's OWL-QN."""
+    if penalty == "l2" and newton_fits(train):
         return fit_l2_logistic(train, C)
     return logistic(train.count() if n_rows is None else n_rows, C, penalty).fit(train)
 

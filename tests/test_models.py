@@ -98,3 +98,35 @@ def test_searches_pick_one_winner_and_repeat(spark, rows):
     assert runs.where(F.col("parent_run_id").isNotNull()).count() == 6
     cv = tuning.cross_validated_search(rows, folds=3, grid=[(0.1, "l2"), (1.0, "l2")]).collect()
     assert sum(r["is_winner"] for r in cv) == 1
+
+
+def _design(rows):
+    import numpy as np
+
+    data = rows.part("train").select("features", "label").collect()
+    x = np.array([r["features"].toArray() for r in data])
+    y = np.array([r["label"] for r in data])
+    return x, y
+
+
+@pytest.mark.parametrize("C", [0.1, 1.0])
+def test_l2_logistic_gradient_vanishes(spark, rows, C):
+    import numpy as np
+
+    from leadlens.plans.logistic import fit_l2_logistic
+
+    model = fit_l2_logistic(rows.part("train"), C)
+    x, y = _design(rows)
+    w, b = model.coefficients.toArray(), model.intercept
+    p = 1.0 / (1.0 + np.exp(-(x @ w + b)))
+    grad_w = x.T @ (p - y) + w / C
+    scale = np.maximum(1.0, np.abs(x).max(axis=0))
+    assert np.abs(grad_w / scale).max() < 1e-6 and abs(np.sum(p - y)) < 1e-5
+
+
+def test_l1_logistic_is_sparser_with_a_stronger_penalty(spark, rows):
+    weak = models.fit_logistic(rows, C=10.0, penalty="l1").coefficients.toArray()
+    strong = models.fit_logistic(rows, C=0.01, penalty="l1").coefficients.toArray()
+    assert (strong != 0).sum() <= (weak != 0).sum()
+    p = models.positive_probability(models.fit_logistic(rows, C=1.0, penalty="l1"), rows.encoded).collect()
+    assert all(0.0 <= r["probability"] <= 1.0 for r in p)
