@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from leadlens.functions.quantiles import exact_quantiles
 from leadlens.sources.tables import read_table
 
 # ISO date, optionally followed by a space or T and a time with an optional fraction.
@@ -180,8 +181,8 @@ def _from_micros(c: Column) -> Column:
 def profile_date_columns(df: DataFrame) -> DataFrame:
     """Range, nulls, distinct count, mean, quartiles and commonest values of
     every date-like column.  Quartiles interpolate between the two nearest ranks
-    on exact microsecond counts, found from a running count over each column's
-    distinct values."""
+    on exact microsecond counts, located in a range-sorted histogram so no task
+    holds a whole column."""
     cols = columns_of_kind(df, "date")
     if not cols:
         return _empty(df, DATE_SCHEMA)
@@ -195,44 +196,33 @@ def profile_date_columns(df: DataFrame) -> DataFrame:
     long = df.select(F.explode(pairs).alias("p")).select("p.column_name", "p.value")
     hist = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
     known = hist.where(F.col("value").isNotNull())
-    w_before = Window.partitionBy("column_name").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = known.withColumn("_before", F.coalesce(F.sum("count").over(w_before), F.lit(0))).withColumn(
-        "_n", F.sum("count").over(Window.partitionBy("column_name"))
-    )
     micros = _micros(F.col("value"))
     qs = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
-    aggs = [
+    stats = known.groupBy("column_name").agg(
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
         (F.sum(micros.cast("decimal(38,0)") * F.col("count")) / F.sum("count")).alias("_mean"),
-    ]
-    for name, q in qs.items():
-        pos = (F.col("_n") - 1) * F.lit(q)
-        lo = F.floor(pos)
-        hi = F.least(lo + 1, F.col("_n") - 1)
-
-        def at(rank: Column) -> Column:
-            return F.max(F.when((F.col("_before") <= rank) & (rank < F.col("_before") + F.col("count")), micros))
-
-        aggs += [at(lo).alias(f"_{name}_lo"), at(hi).alias(f"_{name}_hi"), F.max(pos - lo).alias(f"_{name}_f")]
-    stats = ranked.groupBy("column_name").agg(*aggs)
+    )
+    found = exact_quantiles(known.select("column_name", micros.alias("value"), "count"), list(qs.values()), "long")
+    interpolated = found.select(
+        "column_name", "q", (F.col("lo") + F.floor((F.col("hi") - F.col("lo")).cast("double") * F.col("frac"))).alias("v")
+    )
+    quartiles = interpolated.groupBy("column_name").agg(
+        *[F.max(F.when(F.col("q") == i, F.col("v"))).alias(f"_{name}") for i, name in enumerate(qs)]
+    )
     counts = hist.groupBy("column_name").agg(
         F.sum(F.when(F.col("value").isNull(), F.col("count")).otherwise(0)).cast("long").alias("nulls"),
         F.count(F.lit(1)).cast("long").alias("distinct_values"),
     )
     out = (
         counts.join(stats, on="column_name", how="left")
+        .join(quartiles, on="column_name", how="left")
         .join(_top_values(hist, TOP_VALUES, "timestamp_ntz"), on="column_name", how="left")
     )
-
-    def quantile(name: str) -> Column:
-        lo, hi, f = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_f")
-        return _from_micros(lo + F.floor((hi - lo).cast("double") * f)).alias(name)
-
     return out.select(
         "column_name", "min_value", "max_value", "nulls", "distinct_values",
         _from_micros(F.floor(F.col("_mean"))).alias("mean_value"),
-        *[quantile(n) for n in qs],
+        *[_from_micros(F.col(f"_{name}")).alias(name) for name in qs],
         F.coalesce(
             F.col("top_values"), F.array().cast("array<struct<value:timestamp_ntz,count:bigint>>")
         ).alias("top_values"),
@@ -279,32 +269,39 @@ def _profile_numeric(df: DataFrame, approx: bool) -> DataFrame:
         return _empty(df, NUMERIC_SCHEMA)
     long = _long(df, cols, lambda c: F.nanvl(c.cast("double"), F.lit(None).cast("double")))
     v = F.col("value")
-    qs = F.array(*[F.lit(q) for q in NUMERIC_PERCENTILES])
-    if approx:
-        quant = F.percentile_approx(v, qs, APPROX_ACCURACY)
-        med = F.percentile_approx(v, F.lit(0.5), APPROX_ACCURACY)
-    else:
-        quant = F.percentile(v, qs)
-        med = F.percentile(v, F.lit(0.5))
-    agg = long.groupBy("column_name").agg(
+    moments = [
         F.count_if(v.isNull()).alias("nulls"),
         F.count(v).alias("count"),
         F.min(v).alias("min"),
         F.max(v).alias("max"),
         F.avg(v).alias("mean"),
-        med.cast("double").alias("median"),
         F.stddev_samp(v).alias("std"),
-        quant.alias("_q"),
-    )
-    return agg.select(
-        "column_name", "nulls", "count", "min", "max", "mean", "median", "std",
-        *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(_PCT_NAMES)],
-    )
+    ]
+    if approx:
+        qs = F.array(*[F.lit(q) for q in NUMERIC_PERCENTILES])
+        agg = long.groupBy("column_name").agg(
+            *moments,
+            F.percentile_approx(v, F.lit(0.5), APPROX_ACCURACY).cast("double").alias("median"),
+            F.percentile_approx(v, qs, APPROX_ACCURACY).alias("_q"),
+        )
+        pct = [F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(_PCT_NAMES)]
+    else:
+        agg = long.groupBy("column_name").agg(*moments)
+        hist = long.where(v.isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
+        found = exact_quantiles(hist, NUMERIC_PERCENTILES, "double").select(
+            "column_name", "q", (F.col("lo") + (F.col("hi") - F.col("lo")) * F.col("frac")).alias("v")
+        )
+        picked = found.groupBy("column_name").agg(
+            *[F.max(F.when(F.col("q") == i, F.col("v"))).alias(n) for i, n in enumerate(_PCT_NAMES)]
+        )
+        agg = agg.join(picked, on="column_name", how="left").withColumn("median", F.col("p50"))
+        pct = [F.col(n) for n in _PCT_NAMES]
+    return agg.select("column_name", "nulls", "count", "min", "max", "mean", "median", "std", *pct)
 
 
 def profile_numeric_columns(df: DataFrame) -> DataFrame:
-    """Exact statistics; ``percentile`` keeps a value-to-count map per column, so
-    its memory follows the distinct values of a column."""
+    """Exact statistics; percentiles come from a range-sorted histogram, so no
+    task holds a whole column."""
     return _profile_numeric(df, approx=False)
 
 

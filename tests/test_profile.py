@@ -57,3 +57,23 @@ def test_approx_percentiles_are_values_near_their_rank(spark, sf001):
         assert ranks and min(abs(r - (n - 1) * q) for r in ranks) <= 0.01 * n + 1
         assert prev is None or v >= prev
         prev = v
+
+
+def test_exact_quantiles_across_many_partitions(spark):
+    import numpy as np
+
+    from leadlens.functions.quantiles import exact_quantiles
+
+    rng = np.random.RandomState(7)
+    rows = [("a", float(v)) for v in rng.randint(0, 50, 500)] + [("b", float(v)) for v in rng.normal(size=301)]
+    df = spark.createDataFrame(rows, "column_name string, value double").repartition(13)
+    hist = df.groupBy("column_name", "value").count()
+    qs = [0.0, 0.01, 0.25, 0.5, 0.9, 1.0]
+    got = {
+        (r["column_name"], r["q"]): r["lo"] + (r["hi"] - r["lo"]) * r["frac"]
+        for r in exact_quantiles(hist, qs).collect()
+    }
+    for col in ("a", "b"):
+        vals = np.array([v for c, v in rows if c == col])
+        for i, q in enumerate(qs):
+            assert got[(col, i)] == pytest.approx(np.quantile(vals, q), abs=1e-12)
