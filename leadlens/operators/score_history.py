@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from leadlens.functions.auc import grouped_auc
 from leadlens.functions.expressions import safe_ratio
+from leadlens.functions.quantiles import exact_quantiles
 from leadlens.functions.ranking import salt
 from leadlens.sources.tables import distinct_leads, read_leads, read_table
 
@@ -152,6 +153,56 @@ FROM score_history GROUP BY score_date, scored_at, version
 """
 
 
+def score_lift_by_decile(score_history: DataFrame, leads: DataFrame, buckets: int = 10) -> DataFrame:
+    """Per scoring run and probability decile (1 = highest scores): leads,
+    conversions, conversion rate and lift over the run's overall rate.
+
+    Cut points are the run's exact probability quantiles at 0.9, 0.8, ... 0.1;
+    a lead's decile is one plus the number of cut points above its probability,
+    so equal scores always share a decile.  The quantiles come from a
+    range-sorted histogram, so no run is sorted in one task."""
+    m = _matched(score_history, leads).withColumn(
+        "column_name", F.to_json(F.struct(*RUN_KEYS))
+    )
+    hist = m.groupBy("column_name", F.col("conversion_probability").alias("value")).agg(
+        F.count(F.lit(1)).alias("count")
+    )
+    qs = [1.0 - j / buckets for j in range(1, buckets)]
+    cuts = (
+        exact_quantiles(hist, qs)
+        .select("column_name", "q", (F.col("lo") + (F.col("hi") - F.col("lo")) * F.col("frac")).alias("cut"))
+        .groupBy("column_name")
+        .agg(F.sort_array(F.collect_list(F.struct("q", "cut"))).alias("_cuts"))
+        .select("column_name", F.transform("_cuts", lambda c: c["cut"]).alias("_cuts"))
+    )
+    p = F.col("conversion_probability")
+    decile = (F.lit(1) + F.size(F.filter("_cuts", lambda c: p < c))).cast("int")
+    rows = m.join(cuts, on="column_name", how="inner").withColumn("decile", decile)
+    per = rows.groupBy(*RUN_KEYS, "decile").agg(
+        F.count(F.lit(1)).alias("leads"),
+        F.count_if(F.col("converted")).alias("conversions"),
+        F.min(p).alias("min_probability"),
+        F.max(p).alias("max_probability"),
+    )
+    run = Window.partitionBy(*RUN_KEYS)
+    overall = F.sum("conversions").over(run) / F.sum("leads").over(run)
+    rate = F.col("conversions") / F.col("leads")
+    return per.select(
+        *RUN_KEYS,
+        "decile",
+        "leads",
+        "conversions",
+        (F.lit(100.0) * rate).alias("conversion_rate"),
+        F.try_divide(rate, overall).alias("lift"),
+        "min_probability",
+        "max_probability",
+    )
+
+
+def run_score_lift_by_decile(spark: SparkSession, base: str) -> DataFrame:
+    return score_lift_by_decile(read_table(spark, base, "score_history"), read_leads(spark, base))
+
+
 def run_effective_score_snapshots(spark: SparkSession, base: str) -> DataFrame:
     return effective_score_snapshots(read_table(spark, base, "score_history"))
 

@@ -41,3 +41,23 @@ def test_auc_ties_count_half(spark):
 
     df = spark.createDataFrame([(0.1, 0), (0.4, 0), (0.4, 1), (0.8, 1)], "s double, y int")
     assert auc_value(df, "s", "y") == 0.875
+
+
+def test_score_lift_by_decile_matches_brute_force(spark, sf001):
+    import numpy as np
+
+    hist, leads = read_table(spark, sf001, "score_history"), read_leads(spark, sf001)
+    got = {
+        (r["score_date"], r["scored_at"], r["version"], r["decile"]): (r["leads"], r["conversions"])
+        for r in sh.score_lift_by_decile(hist, leads).collect()
+    }
+    matched = sh._matched(hist, leads).select("score_date", "scored_at", "version", "conversion_probability", "converted").toPandas()
+    expected = {}
+    for key, grp in matched.groupby(["score_date", "scored_at", "version"]):
+        p = grp["conversion_probability"].to_numpy()
+        cuts = [np.quantile(p, 1.0 - j / 10) for j in range(1, 10)]
+        dec = 1 + np.array([sum(x < c for c in cuts) for x in p])
+        for d in np.unique(dec):
+            sel = dec == d
+            expected[(key[0], key[1].to_pydatetime(), key[2], int(d))] = (int(sel.sum()), int(grp["converted"].to_numpy()[sel].sum()))
+    assert got == expected
