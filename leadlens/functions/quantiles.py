@@ -18,12 +18,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadlens.session import ensure_checkpoint_dir
+
 
 def exact_quantiles(hist: DataFrame, qs: Sequence[float], value_type: str = "double") -> DataFrame:
     """(column_name, q, lo, hi, frac) for every column and quantile: the values at
     ranks floor(pos) and floor(pos) + 1 (capped) and the fraction pos - floor(pos).
     ``hist`` holds non-null values only."""
     qs = [float(q) for q in qs]
+    ensure_checkpoint_dir(hist.sparkSession)
     ordered = (
         hist.repartitionByRange("column_name", "value")
         .sortWithinPartitions("column_name", "value")

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadlens.session import ensure_checkpoint_dir
+
 DEFAULT_SALT_BUCKETS = 64
 
 
@@ -17,6 +19,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank"
     row's number is its position inside its partition plus the row count of the
     partitions before it.  Only one count per partition reaches the driver.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     ordered = df.orderBy(*order).checkpoint(eager=True)
     with_pos = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_mid", F.monotonically_increasing_id()
