@@ -55,7 +55,3 @@ def safe_ratio(num: Column, den: Column) -> Column:
 
 def pct(num: Column, den: Column) -> Column:
     return F.lit(100.0) * safe_ratio(num, den)
-
-
-def zero_if_null(c: Column) -> Column:
-    return F.coalesce(c, F.lit(0))

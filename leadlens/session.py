@@ -69,31 +69,3 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def fresh_work_path(spark: SparkSession, name: str) -> str:
     """A new, unique path below the shared work folder for one run of a job."""
     return work_path(spark, name, uuid.uuid4().hex)
-
-
-def local_path(uri: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can read a local path."""
-    if uri.startswith("file://"):
-        return uri[len("file://"):]
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    return uri
-
-
-def is_local_uri(uri: str) -> bool:
-    return uri.startswith("file:") or uri.startswith("/") or "://" not in uri
-
-
-def path_exists(spark: SparkSession, uri: str) -> bool:
-    """Whether a path exists, through Hadoop's file system so any URI works."""
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(uri)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
-def read_text_file(spark: SparkSession, uri: str) -> str:
-    """Read a small text file (such as a model's metadata) through Spark."""
-    rows = spark.read.text(uri, wholetext=True).collect()
-    return rows[0][0] if rows else ""
-

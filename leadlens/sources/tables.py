@@ -92,16 +92,6 @@ def distinct_leads(leads: DataFrame) -> DataFrame:
     return leads.distinct()
 
 
-def cast_known_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Cast the columns named in ``schema`` to their declared types, keeping others."""
-    declared = {f.name: f.dataType for f in schema.fields}
-    return df.select(
-        *[
-            F.col(c).cast(declared[c]).alias(c) if c in declared else F.col(c)
-            for c in df.columns
-        ]
-    )
-
 
 # ---------------------------------------------------------------- CSV files
 
