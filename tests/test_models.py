@@ -130,3 +130,18 @@ def test_l1_logistic_is_sparser_with_a_stronger_penalty(spark, rows):
     assert (strong != 0).sum() <= (weak != 0).sum()
     p = models.positive_probability(models.fit_logistic(rows, C=1.0, penalty="l1"), rows.encoded).collect()
     assert all(0.0 <= r["probability"] <= 1.0 for r in p)
+
+
+def test_every_train_lead_satisfies_its_leaf_rule(spark, rows):
+    import re
+
+    model = models.fit_decision_tree(rows, max_depth=3, min_leaf=10)
+    rules = {r["leaf"]: r["rule"] for r in explain.tree_segments(model, rows).collect()}
+    index = {e[3]: i for i, e in enumerate(rows.entries)}
+    leaves = model.copy().setLeafCol("_leaf").transform(rows.part("train")).select("features", "_leaf").collect()
+    for r in leaves:
+        x = r["features"].toArray()
+        for cond in filter(None, rules[int(r["_leaf"])].split(" AND ")):
+            name, op, thr = re.match(r"(.*) (<=|>) (\S+)$", cond).groups()
+            value = x[index[name]]
+            assert value <= float(thr) if op == "<=" else value > float(thr)
