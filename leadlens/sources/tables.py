@@ -1,7 +1,7 @@
 """Reading the lead-scoring tables.
 
 Every table is one Parquet dataset named after the table inside a folder.  The
-declared schemas below are the contract the library relies on; extra columns
+declared schemas below are what the library relies on; extra columns
 are carried through untouched.
 """
 
