@@ -278,6 +278,45 @@ def write_training_set(df: DataFrame, path: str) -> DataFrame:
     return back.select(*df.columns)
 
 
+def lead_feature_coverage(training_rows: DataFrame) -> DataFrame:
+    """Per split of the training table: leads, leads with any activity before
+    their cutoff, that share, the conversion rate with and without activity and
+    the mean number of counted events.  A split whose cutoff leaves most leads
+    without activity gives the model little behavioural signal."""
+    active = F.col("total_actions") > 0
+    converted = F.col("label") == 1.0
+    return training_rows.groupBy("split").agg(
+        F.count(F.lit(1)).alias("leads"),
+        F.count_if(active).alias("leads_with_activity"),
+        (F.lit(100.0) * F.count_if(active) / F.count(F.lit(1))).alias("activity_share_pct"),
+        (F.lit(100.0) * F.try_divide(F.count_if(active & converted).cast("double"), F.count_if(active).cast("double"))).alias(
+            "conversion_rate_with_activity"
+        ),
+        (
+            F.lit(100.0)
+            * F.try_divide(F.count_if(~active & converted).cast("double"), F.count_if(~active).cast("double"))
+        ).alias("conversion_rate_without_activity"),
+        F.avg("total_actions").alias("mean_total_actions"),
+    )
+
+
+LEAD_FEATURE_COVERAGE_SQL = f"""
+WITH t AS ({BUILD_TRAINING_SET_SQL})
+SELECT split, count(*)::BIGINT AS leads, count(*) FILTER (WHERE total_actions > 0)::BIGINT AS leads_with_activity,
+       100.0 * count(*) FILTER (WHERE total_actions > 0) / count(*) AS activity_share_pct,
+       100.0 * count(*) FILTER (WHERE total_actions > 0 AND label = 1.0)
+         / nullif(count(*) FILTER (WHERE total_actions > 0), 0) AS conversion_rate_with_activity,
+       100.0 * count(*) FILTER (WHERE total_actions = 0 AND label = 1.0)
+         / nullif(count(*) FILTER (WHERE total_actions = 0), 0) AS conversion_rate_without_activity,
+       avg(total_actions) AS mean_total_actions
+FROM t GROUP BY split
+"""
+
+
+def run_lead_feature_coverage(spark: SparkSession, base: str) -> DataFrame:
+    return lead_feature_coverage(build_training_set(read_leads(spark, base), read_activity(spark, base)))
+
+
 def run_build_training_set(spark: SparkSession, base: str) -> DataFrame:
     table = build_training_set(read_leads(spark, base), read_activity(spark, base))
     return write_training_set(table, fresh_work_path(spark, "training_set"))

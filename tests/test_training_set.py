@@ -16,7 +16,9 @@ def test_training_table_matches_sql(spark, request, which):
     base = request.getfixturevalue(which)
     leads, activity = read_leads(spark, base), read_activity(spark, base)
     con = duck(base)
-    assert_same(ts.build_training_set(leads, activity), con, ts.BUILD_TRAINING_SET_SQL)
+    table = ts.build_training_set(leads, activity)
+    assert_same(table, con, ts.BUILD_TRAINING_SET_SQL)
+    assert_same(ts.lead_feature_coverage(table), con, ts.LEAD_FEATURE_COVERAGE_SQL)
     assert_same(act.activity_features_as_of(leads, activity, act.latest_timestamp(activity)), con,
                 act.ACTIVITY_FEATURES_AS_OF_SQL)
 
