@@ -95,8 +95,9 @@ def with_previous_event(
     bucket per hour, all others a single bucket.  The first row of a bucket takes
     the latest time of the user's previous non-empty bucket from a small
     per-bucket table.  The heavy users are found by one partially aggregated
-    count; there are at most rows / ``heavy_rows`` of them, so their id list is
-    broadcast.
+    count (a small job run first); there are at most rows / ``heavy_rows`` of
+    them, so their id list is broadcast.  With no heavy user the window simply
+    runs per user.
     """
     tie_order = [
         F.col("timestamp").asc(),
@@ -110,6 +111,13 @@ def with_previous_event(
         .where(F.col("_n") > heavy_rows)
         .select("user_id", F.lit(True).alias("_heavy"))
     )
+    if heavy.limit(1).count() == 0:
+        # No user is heavy: one ordering window per user, no bucket table.
+        whole = Window.partitionBy("user_id").orderBy(*tie_order)
+        prev = F.lag("timestamp").over(whole)
+        return events.withColumn("prev_timestamp", prev).withColumn(
+            "gap_hours", hours_between(F.col("prev_timestamp"), F.col("timestamp"))
+        )
     b = events.join(F.broadcast(heavy), on="user_id", how="left")
     b = b.withColumn(
         "_bucket", F.when(F.col("_heavy"), _bucket(F.col("timestamp"), bucket_unit)).otherwise(F.lit(0).cast("long"))
