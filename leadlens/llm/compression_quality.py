@@ -21,6 +21,7 @@ empty result; without labels of both classes fitting raises ``ValueError``.
 
 from __future__ import annotations
 
+import binascii
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -90,24 +91,26 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2, steps: int = 10
     return w
 
 
-def fit_compression_model(labelled: DataFrame, max_rows: int = 2000, max_chars: int = 20_000) -> CompressionModel:
-    """Fit on ``labelled`` (doc_id, text, label 0/1), at most ``max_rows`` texts of each label.
+def fit_compression_model(
+    docs: DataFrame, labels: DataFrame, max_rows: int = 2000, max_chars: int = 20_000
+) -> CompressionModel:
+    """Fit on the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, label 0/1) marks, at
+    most ``max_rows`` of each label.
 
     Dictionaries are built from one half of the texts and the curve is fitted on the
     other, so that it sees sizes as unseen texts have them.
     """
-    texts: dict[int, list[bytes]] = {}
-    for label in (1, 0):
-        rows = (
-            labelled.filter((F.col("label") == label) & F.col("text").isNotNull())
-            .select("doc_id", F.substring("text", 1, max_chars).alias("text"))
-            .orderBy(F.xxhash64("doc_id"), "doc_id")
-            .limit(max_rows)
-            .collect()
-        )
-        texts[label] = [r["text"].encode() for r in rows if r["text"]]
-        if len(texts[label]) < 2:
-            raise ValueError(f"too few texts with label {label} to fit on")
+    by_hash = [F.xxhash64("doc_id"), F.col("doc_id")]
+    chosen = [labels.filter(F.col("label") == k).orderBy(*by_hash).limit(max_rows) for k in (1, 0)]
+    # at most 2 * max_rows ids, so they can go to every task that reads texts
+    picked = F.broadcast(chosen[0].union(chosen[1]).select("doc_id", "label"))
+    rows = docs.join(picked, "doc_id").select("doc_id", "label", F.substring("text", 1, max_chars).alias("text"))
+    texts: dict[int, list[bytes]] = {1: [], 0: []}
+    for r in sorted(rows.collect(), key=lambda r: (binascii.crc32(str(r["doc_id"]).encode()), r["doc_id"])):
+        if r["text"]:
+            texts[r["label"]].append(r["text"].encode())
+    if min(len(t) for t in texts.values()) < 2:
+        raise ValueError("fitting needs texts of both labels")
     contents = []
     for label in (1, 0):
         samples = [t[i : i + BLOCK_BYTES] for t in texts[label][::2] for i in range(0, len(t), BLOCK_BYTES)]
@@ -149,9 +152,8 @@ def run_compression_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document with a model fitted on four fifths of the labelled ones."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    labels = read_table(spark, folder, "labels").filter(~held_out & F.col("quality").isNotNull())
-    labelled = docs.join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
-    model = fit_compression_model(labelled)
+    labels = read_table(spark, folder, "labels").filter(~held_out)
+    model = fit_compression_model(docs, labels.select("doc_id", F.col("quality").alias("label")))
     return score_quality(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),
