@@ -65,6 +65,12 @@ class ByteBpe:
             return self.exact.encode(text, add_special_tokens=False).ids
         return self.fast.encode(text, allowed_special="all")
 
+    def encode_plain(self, text: str) -> list[int]:
+        """Ids of a text in which the vocabulary's special strings are ordinary text."""
+        if len(text) > LONG_RUN and LONG_SPACE.search(text):
+            return [i for at in range(0, len(text), LONG_RUN) for i in self.fast.encode_ordinary(text[at : at + LONG_RUN])]
+        return self.fast.encode_ordinary(text)
+
     def decode(self, ids: list[int]) -> str:
         return self.fast.decode(ids)
 
