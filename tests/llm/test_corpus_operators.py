@@ -169,7 +169,7 @@ def test_pieces_balance_cost():
 
 def test_personal_data_patterns():
     # made-up addresses and numbers
-    text = "a@b.c_d@e.f 1.2.3.4.5.6.7.8 300.1.1.1, 4111 1111 1111 1111 and +1 (555) 123-4567 4111111111111112"
+    text = "a@b.c_d@e.f 1.2.3.4.5.6.7.8 300.1.1.1, 4111 1111 1111 1111 and +1 (555) 123-4567, 4111111111111112"
     good, bad = pii.pattern_spans(text)
     assert [(pii.KINDS[k], text[a:b]) for a, k, b in good] == [
         ("email", "a@b.c"), ("email", "_d@e.f"), ("ip", "1.2.3.4"), ("ip", "5.6.7.8"),
