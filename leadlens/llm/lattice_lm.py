@@ -35,7 +35,9 @@ from pyspark.sql import functions as F
 
 from leadlens.llm.common import materialise
 
-MARK = "▁".encode()
+#: Stands before each word, as in the vocabulary, where it is written "▁".
+MARK = b" "
+HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 BLOCK_ROWS = 2048
 #: Words that a task counts before it hands them on.
 MAX_COUNTED = 400_000
@@ -52,7 +54,7 @@ def load_pieces(model_file: str) -> tuple[dict[bytes, int], np.ndarray]:
     vocabulary = sentencepiece.SentencePieceProcessor(model_file=model_file)
     pieces, scores = {}, []
     for i in range(vocabulary.get_piece_size()):
-        text = vocabulary.id_to_piece(i).encode()
+        text = vocabulary.id_to_piece(i).replace("▁", " ").encode()
         if vocabulary.is_byte(i) or vocabulary.is_control(i) or vocabulary.is_unknown(i) or MARK in text[1:]:
             continue
         pieces[text] = len(pieces)
@@ -66,55 +68,85 @@ def load_pieces(model_file: str) -> tuple[dict[bytes, int], np.ndarray]:
     return pieces, weights / weights.sum()
 
 
+class _PieceTable:
+    """Finds pieces by the hash of their bytes, for whole arrays of hashes at once.
+
+    Each level is an array of slots that holds one piece per slot; pieces whose slot
+    is taken go to the next level, which is nearly always the second and last.
+    """
+
+    def __init__(self, pieces: dict[bytes, int], slot_bits: int = 20):
+        self.none = len(pieces)
+        hashes = np.zeros(len(pieces), dtype=np.uint64)
+        with np.errstate(over="ignore"):
+            for piece, i in pieces.items():
+                for value in piece:
+                    hashes[i] = hashes[i] * HASH_FACTOR + np.uint64(value + 1)
+        self.levels, left = [], np.arange(len(pieces))
+        shift = np.uint64(64 - slot_bits)
+        while len(left):
+            factor = HASH_FACTOR ** np.uint64(2 * len(self.levels) + 3)
+            slots, first = np.unique((hashes[left] * factor) >> shift, return_index=True)
+            keys, ids = np.zeros(1 << slot_bits, np.uint64), np.full(1 << slot_bits, self.none, np.int32)
+            keys[slots], ids[slots] = hashes[left[first]], left[first]
+            self.levels.append((factor, shift, keys, ids))
+            left = np.delete(left, first)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        found = np.full(hashes.shape, self.none, np.int32)
+        for factor, shift, keys, ids in self.levels:
+            slots = (hashes * factor) >> shift
+            found = np.where(keys[slots] == hashes, ids[slots], found)
+        return found
+
+
 class Lattice:
     """All segmentations of words, many words of one length at a time."""
 
     def __init__(self, pieces: dict[bytes, int], weights: np.ndarray):
-        self.pieces, self.size = pieces, len(pieces)
+        self.table, self.size = _PieceTable(pieces), len(pieces)
         self.longest = max(map(len, pieces))
         with np.errstate(divide="ignore"):
             self.log = np.append(np.log(weights), -np.inf)
 
-    def _edges(self, words: list[bytes]) -> tuple[list[tuple[int, int]], np.ndarray]:
-        """Spans (start, end) that are a piece in some word, and the piece id of each span and word."""
+    def _edges(self, words: list[bytes]) -> list[tuple[int, int, np.ndarray]]:
+        """(start, end, piece id in each word) of every span that is a piece in some word, by end."""
         length = len(words[0])
-        find, none = self.pieces.get, self.size
-        spans, ids = [], []
-        for end in range(1, length + 1):
-            for start in range(max(0, end - self.longest), end):
-                row = [find(w[start:end], none) for w in words]
-                if min(row) < none:
-                    spans.append((start, end))
-                    ids.append(row)
-        return spans, np.array(ids)
+        letters = np.frombuffer(b"".join(words), np.uint8).reshape(-1, length).T.astype(np.uint64) + np.uint64(1)
+        hashes, edges = np.zeros_like(letters), []
+        for size in range(1, min(self.longest, length) + 1):
+            hashes = hashes[: length - size + 1] * HASH_FACTOR + letters[size - 1 :]
+            ids = self.table.find(hashes)
+            edges += [(at, at + size, ids[at]) for at in np.flatnonzero((ids < self.size).any(axis=1)).tolist()]
+        return sorted(edges, key=lambda e: e[1])
 
     @staticmethod
     def _add(total: np.ndarray, more: np.ndarray) -> None:
         np.logaddexp(total, more, out=total)
 
+    def _reach(self, edges: list[tuple[int, int, np.ndarray]], length: int, count: int) -> np.ndarray:
+        """Log probability of each word's first 0, 1, ... bytes."""
+        reach = np.full((length + 1, count), -np.inf)
+        reach[0] = 0
+        for start, end, ids in edges:
+            self._add(reach[end], reach[start] + self.log[ids])
+        return reach
+
     def forward(self, words: list[bytes]) -> np.ndarray:
         """Natural log probability of each of ``words`` (equally long)."""
-        spans, ids = self._edges(words)
-        reach = np.full((len(words[0]) + 1, len(words)), -np.inf)
-        reach[0] = 0
-        for (start, end), row in zip(spans, ids):
-            self._add(reach[end], reach[start] + self.log[row])
-        return reach[-1]
+        return self._reach(self._edges(words), len(words[0]), len(words))[-1]
 
     def expected(self, words: list[bytes], counts: np.ndarray) -> np.ndarray:
         """Expected number of uses of each piece over words that occur ``counts`` times."""
-        spans, ids = self._edges(words)
-        reach = np.full((len(words[0]) + 1, len(words)), -np.inf)
-        rest = reach.copy()
-        reach[0], rest[-1] = 0, 0
-        for (start, end), row in zip(spans, ids):
-            self._add(reach[end], reach[start] + self.log[row])
-        for (start, end), row in sorted(zip(spans, ids), key=lambda e: -e[0][0]):
-            self._add(rest[start], rest[end] + self.log[row])
+        edges = self._edges(words)
+        reach = self._reach(edges, len(words[0]), len(words))
+        rest = np.full_like(reach, -np.inf)
+        rest[-1] = 0
         found = np.zeros(self.size + 1)
-        for (start, end), row in zip(spans, ids):
-            share = counts * np.exp(reach[start] + self.log[row] + rest[end] - reach[-1])
-            found += np.bincount(row, share, self.size + 1)
+        for start, end, ids in sorted(edges, key=lambda e: -e[0]):
+            onward = rest[end] + self.log[ids]
+            self._add(rest[start], onward)
+            found += np.bincount(ids, counts * np.exp(reach[start] + onward - reach[-1]), self.size + 1)
         return found[:-1]
 
 
