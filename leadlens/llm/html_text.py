@@ -199,9 +199,9 @@ def extract_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float
         .filter(F.col("n") >= min_share * F.col("pages"))
         .select("host", "subtree")
     )
-    dropped = (
-        subtrees.join(template, ["host", "subtree"]).groupBy("row_no").agg(F.collect_set("subtree").alias("template"))
-    )
+    found = subtrees.join(template, ["host", "subtree"]).groupBy("row_no")
+    # written first, so that Spark knows its size before it decides whether to move the pages
+    dropped = materialise(found.agg(F.collect_set("subtree").alias("template")), "page-templates")
     kept = F.filter("blocks", lambda b: F.col("template").isNull() | ~F.arrays_overlap(b["subtrees"], F.col("template")))
     return parsed.join(dropped, "row_no", "left").select(
         "page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text")
