@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from leadlens.functions.expressions import hours_between
 from leadlens.session import fresh_work_path
 from leadlens.sources.tables import read_table
 
@@ -332,3 +333,44 @@ def run_parameter_correlation(spark: SparkSession, base: str) -> DataFrame:
 
 def run_resolve_model_alias(spark: SparkSession, base: str) -> DataFrame:
     return resolve_model_alias(*_tables(spark, base, "model_aliases", "runs"))
+
+
+def alias_history_report(model_aliases: DataFrame) -> DataFrame:
+    """One row per change of an alias: the run it points to from then on, the run before, and how long it stays.
+
+    Of rows set at the same time the highest version, then the greatest run id, counts.  A new
+    version of the same run is no change; a run that comes back gets a row for each stay.
+    """
+    names = ["model_name", "alias"]
+    latest = model_aliases.groupBy(*names, "set_at").agg(F.max(F.struct("version", "run_id")).alias("_to"))
+    by_time = Window.partitionBy(*names).orderBy("set_at")
+    changes = (
+        latest.select(*names, F.col("set_at").alias("changed_at"), "_to.version", "_to.run_id", "set_at")
+        .withColumn("previous_run_id", F.lag("run_id").over(by_time))
+        .where(F.col("previous_run_id").isNull() | (F.col("previous_run_id") != F.col("run_id")))
+        .withColumn("replaced_at", F.lead("changed_at").over(by_time))
+    )
+    return changes.select(
+        *names,
+        "changed_at",
+        "version",
+        "run_id",
+        "previous_run_id",
+        "replaced_at",
+        hours_between("changed_at", "replaced_at").alias("held_hours"),
+    )
+
+
+ALIAS_HISTORY_REPORT_SQL = """
+WITH t AS (SELECT * FROM model_aliases
+           QUALIFY row_number() OVER (PARTITION BY model_name, alias, set_at ORDER BY version DESC, run_id DESC) = 1),
+p AS (SELECT *, lag(run_id) OVER w AS previous_run_id FROM t WINDOW w AS (PARTITION BY model_name, alias ORDER BY set_at)),
+c AS (SELECT *, lead(set_at) OVER (PARTITION BY model_name, alias ORDER BY set_at) AS replaced_at
+      FROM p WHERE previous_run_id IS DISTINCT FROM run_id)
+SELECT model_name, alias, set_at AS changed_at, version, run_id, previous_run_id, replaced_at,
+       date_diff('microsecond', set_at, replaced_at) / 3.6e9 AS held_hours FROM c
+"""
+
+
+def run_alias_history_report(spark: SparkSession, base: str) -> DataFrame:
+    return alias_history_report(read_table(spark, base, "model_aliases"))

@@ -23,7 +23,7 @@ RUN_KEYS = ["score_date", "scored_at", "version"]
 def effective_score_snapshots(score_history: DataFrame) -> DataFrame:
     """Each day's snapshot: only the latest run of the day counts, whole."""
     latest = score_history.groupBy("score_date").agg(F.max("scored_at").alias("scored_at"))
-    rows = score_history.join(latest, on=["score_date", "scored_at"], how="left_semi").distinct()
+    rows = score_history.join(F.broadcast(latest), on=["score_date", "scored_at"], how="left_semi").distinct()
     best = Window.partitionBy("score_date", "user_id").orderBy(
         F.col("conversion_probability").desc_nulls_last(), F.col("version").asc()
     )
@@ -217,3 +217,89 @@ def run_score_classification_metrics(spark: SparkSession, base: str) -> DataFram
 
 def run_score_batch_summary(spark: SparkSession, base: str) -> DataFrame:
     return score_batch_summary(read_table(spark, base, "score_history"))
+
+
+DRIFT_EDGES = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
+#: A share of scores below this counts as this much, so that an empty bin has a logarithm.
+LEAST_SHARE = 0.0001
+
+
+def _score_shape(rows: DataFrame, keys: list[str], prefix: str) -> DataFrame:
+    """Per key: how many users have a score, their mean, and the share in each of ten bins."""
+    p = F.col("conversion_probability")
+    users = rows.where(p.isNotNull() & ~F.isnan(p)).groupBy(*keys, "user_id").agg(F.max(p).alias("p"))
+    placed = F.size(F.filter(F.array(*map(F.lit, DRIFT_EDGES)), lambda edge: edge <= F.col("p")))
+    counts = [F.count_if(F.col("_bin") == i) / F.count(F.lit(1)) for i in range(len(DRIFT_EDGES) + 1)]
+    return users.withColumn("_bin", placed).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias(f"{prefix}scores"), F.avg("p").alias(f"{prefix}mean"), F.array(*counts).alias(f"{prefix}bins")
+    )
+
+
+def score_drift_by_version(score_history: DataFrame) -> DataFrame:
+    """Each day's scores per model version next to the scores of the scoring day before.
+
+    ``psi`` is the population stability index over ten bins of equal width.  The latest runs are
+    a few rows per day, so they are broadcast and no run's scores meet in one task.
+    """
+    runs = score_history.groupBy("score_date", "version").agg(F.max("scored_at").alias("scored_at"))
+    days = runs.groupBy("score_date").agg(F.max("scored_at").alias("scored_at"))
+    now = score_history.join(F.broadcast(runs), ["score_date", "version", "scored_at"], "left_semi")
+    last = score_history.join(F.broadcast(days), ["score_date", "scored_at"], "left_semi")
+    earlier = days.select(F.col("score_date").alias("previous_date"))
+    previous = (
+        days.join(F.broadcast(earlier), F.col("previous_date") < F.col("score_date"))
+        .groupBy("score_date")
+        .agg(F.max("previous_date").alias("previous_date"))
+    )
+    before = _score_shape(last, ["score_date"], "b_").withColumnRenamed("score_date", "previous_date")
+    share = lambda x: F.greatest(x, F.lit(LEAST_SHARE))
+    terms = F.zip_with("n_bins", "b_bins", lambda p, q: (share(p) - share(q)) * F.ln(share(p) / share(q)))
+    return (
+        runs.select("score_date", "version")
+        .join(_score_shape(now, ["score_date", "version"], "n_"), ["score_date", "version"], "left")
+        .join(previous, "score_date", "left")
+        .join(before, "previous_date", "left")
+        .select(
+            "score_date",
+            "version",
+            F.coalesce("n_scores", F.lit(0)).alias("scores"),
+            F.col("n_mean").alias("mean_probability"),
+            "previous_date",
+            F.col("b_mean").alias("previous_mean"),
+            (F.col("n_mean") - F.col("b_mean")).alias("mean_shift"),
+            F.aggregate(terms, F.lit(0.0), lambda a, x: a + x).alias("psi"),
+        )
+    )
+
+
+SCORE_DRIFT_BY_VERSION_SQL = """
+WITH s AS (SELECT *, CASE WHEN isnan(conversion_probability) THEN NULL ELSE conversion_probability END AS p
+           FROM score_history),
+r AS (SELECT score_date, version, max(scored_at) AS scored_at FROM s GROUP BY ALL),
+d AS (SELECT score_date, max(scored_at) AS scored_at, lag(score_date) OVER (ORDER BY score_date) AS previous_date
+      FROM s GROUP BY score_date),
+nu AS (SELECT score_date, version, user_id, max(p) AS p FROM s JOIN r USING (score_date, version, scored_at)
+       WHERE p IS NOT NULL GROUP BY ALL),
+bu AS (SELECT score_date, user_id, max(p) AS p FROM s JOIN d USING (score_date, scored_at)
+       WHERE p IS NOT NULL GROUP BY ALL),
+n AS (SELECT score_date, version, count(*) AS n, avg(p) AS mean FROM nu GROUP BY ALL),
+b AS (SELECT score_date, count(*) AS n, avg(p) AS mean FROM bu GROUP BY ALL),
+e AS (SELECT i, i / 10.0::DOUBLE AS low, (i + 1) / 10.0::DOUBLE AS high FROM range(10) t(i)),
+x AS (SELECT n.score_date, n.version, e.i,
+        greatest((SELECT count(*) FROM nu WHERE nu.score_date = n.score_date AND nu.version = n.version
+                  AND (p >= low OR i = 0) AND (p < high OR i = 9)) / n.n, 0.0001) AS p,
+        greatest((SELECT count(*) FROM bu WHERE bu.score_date = d.previous_date
+                  AND (p >= low OR i = 0) AND (p < high OR i = 9)) / b.n, 0.0001) AS q
+      FROM n JOIN d USING (score_date) JOIN b ON b.score_date = d.previous_date, e),
+i AS (SELECT score_date, version, sum((p - q) * ln(p / q)) AS psi FROM x GROUP BY ALL)
+SELECT r.score_date, r.version, coalesce(n.n, 0)::BIGINT AS scores, n.mean AS mean_probability, d.previous_date,
+       b.mean AS previous_mean, n.mean - b.mean AS mean_shift, i.psi
+FROM r JOIN d ON d.score_date = r.score_date
+LEFT JOIN n ON n.score_date = r.score_date AND n.version = r.version
+LEFT JOIN b ON b.score_date = d.previous_date
+LEFT JOIN i ON i.score_date = r.score_date AND i.version = r.version
+"""
+
+
+def run_score_drift_by_version(spark: SparkSession, base: str) -> DataFrame:
+    return score_drift_by_version(read_table(spark, base, "score_history"))

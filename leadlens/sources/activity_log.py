@@ -66,18 +66,12 @@ def write_activity_log(activity: DataFrame, path: str) -> None:
     date, replacing only the dates present.  Range partitioning on the timestamp
     splits a busy date over several tasks (adaptive execution sizes them) while
     the part-file order keeps time order."""
-    spark = activity.sparkSession
     out = (
         activity.repartitionByRange("timestamp")
         .withColumn("event_date", F.to_date("timestamp"))
         .sortWithinPartitions("event_date", "timestamp")
     )
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        out.write.mode("overwrite").partitionBy("event_date").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(path)
 
 
 def ingest_activity_log(activity: DataFrame, leads: DataFrame, path: str) -> DataFrame:
