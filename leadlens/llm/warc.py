@@ -33,6 +33,8 @@ from pyspark.sql import functions as F
 from leadlens.llm.common import materialise
 
 DATE = "1970-01-01T00:00:00Z"
+#: Compressed bytes that a task reads.
+READ_BYTES = 8_000_000
 INDEX_SCHEMA = "archive string, offset long, length long, record_id string, record_type string"
 READ_SCHEMA = (
     "record_id string, url string, record_type string, refers_to string, payload_digest string, "
@@ -171,9 +173,8 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
         if rows:
             yield _index_batch(rows)
 
-    files = archives.select("archive").distinct()
     # one file is one unit of work, since a gzip stream can only be inflated from its start
-    dealt = files.repartition(max(1, files.count()), "archive")
+    dealt = archives.select("archive").repartition(max(1, archives.count()))
     return materialise(dealt.mapInArrow(rewrite, INDEX_SCHEMA), "archive-index")
 
 
@@ -205,7 +206,11 @@ def read_records(index: DataFrame) -> DataFrame:
         if source:
             source.close()
 
-    return index.select("archive", "offset", "length").mapInArrow(read, READ_SCHEMA)
+    size = index.agg(F.sum("length")).first()[0] or 0
+    dealt = index.select("archive", "offset", "length").repartitionByRange(
+        max(1, round(size / READ_BYTES)), "archive", "offset"
+    )
+    return dealt.sortWithinPartitions("archive", "offset").mapInArrow(read, READ_SCHEMA)
 
 
 def _parse_member(member: bytes) -> tuple:
