@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -224,3 +225,12 @@ class LeadVocabulary(Estimator, _HasVocabulary, DefaultParamsReadable, DefaultPa
 
 def encoder_for(entries: Sequence[tuple[str, str, str, str]], output: str = "features") -> LeadEncoder:
     return LeadEncoder(vocabulary=json.dumps([list(e) for e in entries]), outputCol=output)
+
+
+def decode_features(encoded: DataFrame, encoder: LeadEncoder) -> DataFrame:
+    """user_id, split and ``features``: the names and values of all non-zero positions of each row's
+    vector, named by the vocabulary that ``encoder`` carries."""
+    names = F.lit([e[3] for e in encoder.entries()]).cast("array<string>")
+    values = vector_to_array(F.col(encoder.getOrDefault("outputCol")))
+    pairs = F.filter(F.zip_with(names, values, lambda n, v: F.struct(n.alias("name"), v.alias("value"))), lambda p: p["value"] != 0)
+    return encoded.select("user_id", "split", F.map_from_entries(pairs).alias("features"))

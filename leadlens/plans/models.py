@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.plans.encoding import (
+    decode_features,
     encode_features_long,
     encoder_for,
     fit_feature_vocabulary,
@@ -231,3 +232,9 @@ def run_fit_feature_vocabulary(spark: SparkSession, base: str) -> DataFrame:
 def run_encode_features_long(spark: SparkSession, base: str) -> DataFrame:
     rows = training_rows(spark, base)
     return encode_features_long(rows, vocabulary_entries(rows.where(F.col("split") == "train")))
+
+
+def run_decode_features(spark: SparkSession, base: str) -> DataFrame:
+    rows = training_rows(spark, base)
+    encoder = encoder_for(vocabulary_entries(rows.where(F.col("split") == "train")))
+    return decode_features(encoder.transform(rows), encoder)

@@ -13,8 +13,6 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from leadlens.session import local_session  # noqa: E402
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -22,6 +20,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from leadlens.session import local_session
+
     session = local_session(cores=8, shuffle_partitions=8, app="leadlens-tests")
     session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="leadlens-tests-"))
     yield session
