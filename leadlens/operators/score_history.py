@@ -8,6 +8,7 @@ use a salted two-step count.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -303,3 +304,36 @@ LEFT JOIN i ON i.score_date = r.score_date AND i.version = r.version
 
 def run_score_drift_by_version(spark: SparkSession, base: str) -> DataFrame:
     return score_drift_by_version(read_table(spark, base, "score_history"))
+
+
+def _rising_fit(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Least-squares fit of the share converted that never falls as the score rises: neighbours
+    that are out of order are pooled until none is left."""
+    pdf = pdf.sort_values("conversion_probability", ignore_index=True)
+    pools: list[list[int]] = []  # converted, rows, scores
+    for converted, n in zip(pdf["converted"].tolist(), pdf["n"].tolist()):
+        pool = [converted, n, 1]
+        while pools and pools[-1][0] * pool[1] >= pool[0] * pools[-1][1]:
+            pool = [a + b for a, b in zip(pools.pop(), pool)]
+        pools.append(pool)
+    return pdf.assign(calibrated_probability=[c / n for c, n, scores in pools for _ in range(scores)])
+
+
+def calibrate_scores(score_history: DataFrame, leads: DataFrame) -> DataFrame:
+    """The conversion chance that each score of a model version stands for, learned from outcomes.
+
+    Rows are first counted per version and score.  Scores have four decimals, so a version
+    has about ten thousand counts at most, however many leads it scored.
+    """
+    rows = _matched(score_history, leads).where(~F.isnan("conversion_probability"))
+    counts = rows.groupBy("version", "conversion_probability").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("converted")).alias("converted")
+    )
+    return counts.groupBy("version").applyInPandas(
+        _rising_fit,
+        "version string, conversion_probability double, n long, converted long, calibrated_probability double",
+    )
+
+
+def run_calibrate_scores(spark: SparkSession, base: str) -> DataFrame:
+    return calibrate_scores(read_table(spark, base, "score_history"), read_leads(spark, base))
