@@ -19,7 +19,6 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
-    GBTClassifier,
     LogisticRegression,
     RandomForestClassifier,
 )
@@ -27,6 +26,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadlens.plans.boosting import BoostedTreesModel, BoostSettings, fit_boosted
 from leadlens.plans.encoding import (
     decode_features,
     encode_features_long,
@@ -104,31 +104,6 @@ def random_forest(
     )
 
 
-def boosted_trees(
-    rounds: int = 34,
-    max_depth: int = 3,
-    learning_rate: float = 0.05,
-    subsample: float = 0.8,
-    colsample: float = 0.8,
-    min_child_weight: int = 1,
-    seed: int = SEED,
-) -> GBTClassifier:
-    """Logistic-loss boosting; a child weight w becomes a minimum of 4w rows per
-    node, since one row's logistic Hessian is at most 1/4."""
-    return GBTClassifier(
-        featuresCol="features",
-        labelCol="label",
-        lossType="logistic",
-        maxIter=rounds,
-        maxDepth=max_depth,
-        stepSize=learning_rate,
-        subsamplingRate=subsample,
-        featureSubsetStrategy=repr(float(colsample)),
-        minInstancesPerNode=max(1, 4 * min_child_weight),
-        seed=seed,
-    )
-
-
 def positive_probability(model, df: DataFrame, keep: Sequence[str] = ("user_id", "split", "label")) -> DataFrame:
     """The model's probability of the positive class for every row."""
     return model.transform(df).select(
@@ -201,8 +176,8 @@ def fit_random_forest(rows: FittedRows, splits: Sequence[str] = ("train", "val")
     return random_forest(**params).fit(with_balanced_weights(rows.part(*splits)))
 
 
-def fit_boosted_trees(rows: FittedRows, **params):
-    return boosted_trees(**params).fit(rows.part("train"))
+def fit_boosted_trees(rows: FittedRows, rounds: int = 34, seed: int = SEED, **settings) -> BoostedTreesModel:
+    return fit_boosted(rows.part("train"), [BoostSettings(**settings)], rounds, seed)[0]
 
 
 def run_fit_logistic(spark: SparkSession, base: str) -> DataFrame:

@@ -73,7 +73,7 @@ def test_explanations(spark, rows):
 
 
 def test_boosting_curve_ends_at_the_whole_model(spark, rows):
-    model = models.boosted_trees(rounds=12).fit(rows.part("train"))
+    model = models.fit_boosted_trees(rows, rounds=12)
     curve = tuning.boosting_curve_of(model, rows)
     whole = {
         r["split"]: r["auc"]
