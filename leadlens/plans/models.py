@@ -1,12 +1,10 @@
 """The four classifier families on the encoded training table.
 
-Every fit is a distributed ``pyspark.ml`` fit.  The scikit-learn style settings
+Every fit is distributed over the rows.  The scikit-learn style settings
 of the lead model are translated once here:
 
-* logistic regression minimises sum(log loss) + penalty / C; with the l2
-  penalty this is solved exactly by Newton steps (``plans/logistic.py``); with
-  l1, Spark minimises mean(log loss) + regParam * penalty, so
-  regParam = 1 / (C * n), unscaled;
+* logistic regression minimises sum(log loss) + penalty / C by Newton steps
+  (``plans/logistic.py``);
 * a split minimum of s rows and a leaf minimum of m rows become
   ``minInstancesPerNode = max(m, ceil(s / 2))``, which meets both bounds;
 * class-balanced models carry a ``weight`` column of n / (2 * class rows).
@@ -19,7 +17,6 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
-    LogisticRegression,
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
@@ -34,7 +31,7 @@ from leadlens.plans.encoding import (
     fit_feature_vocabulary,
     vocabulary_entries,
 )
-from leadlens.plans.logistic import fit_l2_logistic
+from leadlens.plans.logistic import fit_l1_logistic, fit_l2_logistic
 from leadlens.plans.training_set import (
     DEFAULT_TRAIN_END,
     DEFAULT_VAL_END,
@@ -62,21 +59,6 @@ def with_balanced_weights(rows: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(weights), on="label", how="left")
 
 
-def logistic(n_rows: int, C: float = 1.0, penalty: str = "l2", max_iter: int = 1000) -> LogisticRegression:
-    if penalty not in ("l1", "l2"):
-        raise ValueError(f"penalty must be l1 or l2, not {penalty!r}")
-    return LogisticRegression(
-        featuresCol="features",
-        labelCol="label",
-        regParam=1.0 / (C * max(n_rows, 1)),
-        elasticNetParam=1.0 if penalty == "l1" else 0.0,
-        standardization=False,
-        fitIntercept=True,
-        maxIter=max_iter,
-        tol=1e-6,
-    )
-
-
 def decision_tree(max_depth: int = 5, min_leaf: int = 50, min_split: int = 2, seed: int = SEED) -> DecisionTreeClassifier:
     return DecisionTreeClassifier(
         featuresCol="features",
@@ -145,23 +127,11 @@ class FittedRows:
         return self.encoded.where(F.col("split").isin(list(splits)))
 
 
-# Newton steps hold a dense (d+1) x (d+1) Hessian per task; wider vocabularies
-# use Spark's quasi-Newton solver instead.
-MAX_NEWTON_FEATURES = 2_000
-
-
-def newton_fits(encoded: DataFrame) -> bool:
-    row = encoded.select(F.col("features")).first()
-    return row is not None and row["features"].size <= MAX_NEWTON_FEATURES
-
-
-def fit_logistic_on(train: DataFrame, C: float = 1.0, penalty: str = "l2", n_rows: int | None = None):
-    """Logistic regression on encoded rows.  The l2 problem has a unique optimum
-    and is solved exactly by distributed Newton steps (very wide vocabularies
-    use Spark's L-BFGS); l1 uses Spark's OWL-QN."""
-    if penalty == "l2" and newton_fits(train):
-        return fit_l2_logistic(train, C)
-    return logistic(train.count() if n_rows is None else n_rows, C, penalty).fit(train)
+def fit_logistic_on(train: DataFrame, C: float = 1.0, penalty: str = "l2"):
+    """Logistic regression on encoded rows, solved to its optimum."""
+    if penalty not in ("l1", "l2"):
+        raise ValueError(f"penalty must be l1 or l2, not {penalty!r}")
+    return fit_l2_logistic(train, C) if penalty == "l2" else fit_l1_logistic(train, C)
 
 
 def fit_logistic(rows: FittedRows, C: float = 1.0, penalty: str = "l2"):

@@ -124,6 +124,42 @@ def test_l2_logistic_gradient_vanishes(spark, rows, C):
     assert np.abs(grad_w / scale).max() < 1e-6 and abs(np.sum(p - y)) < 1e-5
 
 
+@pytest.mark.parametrize("C", [0.01, 1.0])
+def test_l1_logistic_is_at_its_optimum(spark, rows, C):
+    import numpy as np
+
+    model = models.fit_logistic(rows, C, "l1")
+    x, y = _design(rows)
+    w, b = model.coefficients.toArray(), model.intercept
+    slope = x.T @ (1.0 / (1.0 + np.exp(-(x @ w + b))) - y)
+    fault = np.where(w != 0, np.abs(slope + np.sign(w) / C), np.maximum(np.abs(slope) - 1.0 / C, 0.0))
+    assert (fault / np.maximum(1.0, np.abs(x).max(axis=0))).max() < 1e-3
+
+
+def test_wide_l2_fits_reach_the_same_optimum(spark, monkeypatch):
+    import numpy as np
+    from pyspark.ml.linalg import Vectors
+
+    from leadlens.plans import logistic
+
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(200, 5)) * [1, 10, 1, 100, 1]
+    y = (x[:, 0] + rng.normal(size=200) > 0).astype(float)
+    data = spark.createDataFrame([(Vectors.dense(a.tolist()), float(b)) for a, b in zip(x, y)], ["features", "label"]).persist()
+    direct = logistic.fit_l2_logistic(data)
+    monkeypatch.setattr(logistic, "DENSE_FEATURES", 2)
+    assert np.allclose(logistic.fit_l2_logistic(data).coefficients, direct.coefficients, atol=1e-5)
+
+
+def test_logistic_grid_has_twelve_recorded_trials(spark, rows):
+    store = tempfile.mkdtemp(prefix="grid-")
+    trials = tuning.tune_logistic_grid(rows, store).orderBy("trial").collect()
+    assert [(t["C"], t["penalty"]) for t in trials[:3]] == [(0.0001, "l1"), (0.0001, "l2"), (0.001, "l1")]
+    best = max(trials, key=lambda t: (t["val_auc"], -t["trial"]))
+    assert [t["trial"] for t in trials if t["is_winner"]] == [best["trial"]]
+    assert read_store(spark, store, "runs").where("parent_run_id is not null").count() == len(trials) == 12
+
+
 def test_l1_logistic_is_sparser_with_a_stronger_penalty(spark, rows):
     weak = models.fit_logistic(rows, C=10.0, penalty="l1").coefficients.toArray()
     strong = models.fit_logistic(rows, C=0.01, penalty="l1").coefficients.toArray()
