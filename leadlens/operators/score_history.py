@@ -178,7 +178,7 @@ def score_lift_by_decile(score_history: DataFrame, leads: DataFrame, buckets: in
     )
     p = F.col("conversion_probability")
     decile = (F.lit(1) + F.size(F.filter("_cuts", lambda c: p < c))).cast("int")
-    rows = m.join(cuts, on="column_name", how="inner").withColumn("decile", decile)
+    rows = m.join(F.broadcast(cuts), on="column_name", how="inner").withColumn("decile", decile)
     per = rows.groupBy(*RUN_KEYS, "decile").agg(
         F.count(F.lit(1)).alias("leads"),
         F.count_if(F.col("converted")).alias("conversions"),
