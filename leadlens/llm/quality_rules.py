@@ -6,6 +6,8 @@ a mergeable quantile sketch of every ratio is built per (language, source), and
 the sketches of small sources are merged into their language's.  A document is
 rejected if it fails the two absolute rules below, or if a ratio lies far above
 what its own group shows (a fence at the median plus a multiple of the spread).
+The spread is taken below the median: junk has high ratios, so it cannot widen the
+fence that should keep it out while it is less than half of its group.
 
 Everything is DataFrame functions: one pass computes the ratios, which are kept
 as a table; sketches are partly merged before their shuffle, so one source that
@@ -30,13 +32,13 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 #: A group with fewer documents takes its language's thresholds.
 MIN_GROUP_ROWS = 200
-#: The fence lies this many spreads (90th percentile less median) above the median ...
+#: The fence lies this many spreads (median less 10th percentile) above the median ...
 FENCE_SPREADS = 5.0
 #: ... and no nearer to it than this, so that a uniform group does not reject harmless texts.
 RATIOS = {
     "symbols_per_word": 0.1,
     "duplicate_line_share": 0.3,
-    "repeated_word_share": 0.1,
+    "repeated_word_share": 0.15,
     "marks_per_word": 0.5,
     "capitals_per_char": 0.3,
     "chars_per_word": 8.0,
@@ -113,7 +115,7 @@ def _ratios(c: Column) -> dict[str, Column]:
 
 def _fence(sketch: str, least: float) -> Column:
     at = lambda q: F.kll_sketch_get_quantile_double(F.col(sketch), F.lit(q))
-    return at(0.5) + F.greatest(FENCE_SPREADS * (at(0.9) - at(0.5)), F.lit(least))
+    return at(0.5) + F.greatest(FENCE_SPREADS * (at(0.5) - at(0.1)), F.lit(least))
 
 
 def group_thresholds(counted: DataFrame) -> DataFrame:

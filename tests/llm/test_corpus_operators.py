@@ -83,6 +83,14 @@ def test_quality_thresholds_follow_the_group(spark):
     assert found[1]["quality_kept"] and found[0]["quality_kept"] and not found[900]["quality_kept"]
 
 
+def test_much_junk_does_not_raise_its_own_limit(spark):
+    # made up: a third of one source is prose strewn with symbols, more or less densely
+    prose = [" ".join(f"word{i * k % 997}" for k in range(1, 41)) for i in range(1, 301)]
+    rows = [(i, t if i % 3 else t.replace(" ", " # " * (1 + i % 4)), "en", "s", 0) for i, t in enumerate(prose)]
+    found = rows_by_id(quality_rules.judge_quality(spark.createDataFrame(rows, DOCS)))
+    assert [i for i, r in found.items() if r["quality_kept"] != (i % 3 > 0)] == []
+
+
 def print_of(text):
     w = words("".join(c.lower() if c.isascii() else c for c in text or ""))
     runs = [" ".join(w[i : i + 3]) for i in range(len(w) - 2)] or ([" ".join(w)] if w else [])
