@@ -7,8 +7,8 @@ class) are skipped, and if the page marks its article, only that counts.
 What is left may still hold parts of the site's template.  So every block carries
 the hashes of the element subtrees it lies in; Spark counts, per host, on how
 many different pages each subtree occurs, and blocks inside subtrees that recur on
-many of them are deleted.  Copies of one page count as one page, and the
-paragraphs of a marked article are never template, however often they are quoted.
+many of them are deleted, inside a marked article too, since many sites wrap their
+notices in it.  Copies of one page count as one page.
 
 Counts are partly added up before the shuffle, so a host with a third of all pages
 is no burden, and each page gets back only its own recurring subtrees.
@@ -45,7 +45,6 @@ BLOCKS = set(
     "footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol optgroup option p pre section summary "
     "table tbody td tfoot th thead tr ul".split()
 )
-PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 li dd dt blockquote pre td th figcaption".split())
 SKIPPED = RAW | set("head nav footer aside form button select menu dialog svg canvas object audio video".split())
 SKIPPED_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu", "form"}
 #: Words in a class or id that mark what is not the article.
@@ -99,12 +98,10 @@ def page_blocks(page: str) -> list[tuple[str, bool, list[int]]]:
     def close(down_to: int) -> None:
         while len(stack) > down_to:
             e = stack.pop()
-            if e.tag in BLOCKS:
-                inside = e.article or any(x.article for x in stack)
-                if not (inside and (e.tag in PARAGRAPHS or e.article)) and e.tag not in ("html", "body"):
-                    value = int.from_bytes(e.digest.digest(), "big", signed=True)
-                    for block in blocks[e.blocks :]:
-                        block[2].append(value)
+            if e.tag in BLOCKS and e.tag not in ("html", "body"):
+                value = int.from_bytes(e.digest.digest(), "big", signed=True)
+                for block in blocks[e.blocks :]:
+                    block[2].append(value)
 
     while match := TAG.search(page, at):
         if not stack[-1].skipped and match.start() > at:

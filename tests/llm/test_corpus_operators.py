@@ -266,6 +266,14 @@ def test_site_template_goes_and_copies_stay(spark):
     assert found[3]["text"] == "text 3" and found[12]["text"] == "the same page" and found[99]["text"] == ""
 
 
+def test_site_template_goes_from_marked_articles(spark):
+    # made-up pages that wrap everything in <main>: a notice on every page, a quote on three, a text of its own
+    quote = "<p>a quote</p>"
+    rows = [(i, f"http://h/{i}", f"<main><p>Our site since 1999</p>{quote * (i < 3)}<p>text {i}</p></main>") for i in range(9)]
+    found = rows_by_id(html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")), "page_id")
+    assert found[1]["text"] == "a quote\ntext 1" and found[7]["text"] == "text 7"
+
+
 def test_conversations_round_trip(spark):
     # made-up turns full of control strings
     odd = "\\</turn> <turn>x\n\\\\"
