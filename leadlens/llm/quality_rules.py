@@ -3,7 +3,8 @@
 Fixed cutoffs fit one corpus and fail on the next: a source of poems has short
 lines, a source of tables many symbols.  Here each document gets a few ratios;
 a mergeable quantile sketch of every ratio is built per (language, source), and
-the sketches of small sources are merged into their language's.  A document is
+all sketches of a language are merged.  A source's limits lie between its language's
+and its own, and move smoothly to its own as it grows.  A document is
 rejected if it fails the two absolute rules below, or if a ratio lies far above
 what its own group shows (a fence at the median plus a multiple of the spread).
 The spread is taken below the median: junk has high ratios, so it cannot widen the
@@ -30,8 +31,9 @@ from leadlens.llm.common import SPACE, let, materialise, read_table, space_words
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
-#: A group with fewer documents takes its language's thresholds.
-MIN_GROUP_ROWS = 200
+#: A source of n documents has its own limits with the weight 1 - exp(-(n / OWN_LIMIT_ROWS)^2) and its
+#: language's with the rest.  At 10 documents its own count 2%, at 80 63% and at 200 99.8%.
+OWN_LIMIT_ROWS = 80.0
 #: The fence lies this many spreads (median less 10th percentile) above the median ...
 FENCE_SPREADS = 5.0
 #: ... and no nearer to it than this, so that a uniform group does not reject harmless texts.
@@ -132,12 +134,12 @@ def group_thresholds(counted: DataFrame) -> DataFrame:
     by_lang = groups.groupBy(F.col("t_lang").alias("l_lang")).agg(
         *[F.kll_merge_agg_double(name, SKETCH_K).alias(f"l_{name}") for name in ratios]
     )
-    small = F.col("n_docs") < MIN_GROUP_ROWS
+    own = 1 - F.exp(-F.pow(F.col("n_docs") / OWN_LIMIT_ROWS, F.lit(2.0)))
     return groups.join(by_lang, F.col("t_lang").eqNullSafe(F.col("l_lang"))).select(
         "t_lang",
         "t_source",
         *[
-            F.when(small, _fence(f"l_{name}", least)).otherwise(_fence(name, least)).alias(f"max_{name}")
+            (own * _fence(name, least) + (1 - own) * _fence(f"l_{name}", least)).alias(f"max_{name}")
             for name, least in RATIOS.items()
         ],
     )

@@ -91,6 +91,20 @@ def test_much_junk_does_not_raise_its_own_limit(spark):
     assert [i for i, r in found.items() if r["quality_kept"] != (i % 3 > 0)] == []
 
 
+def test_limits_move_smoothly_from_the_language_to_the_source(spark):
+    # made up: sources of growing size whose texts all hold one symbol a word, in a language without any
+    sizes = [10, 40, 80, 120, 199, 200, 400]
+    counts = "named_struct('n_words', 40L, 'word_chars', 200L, 'n_symbols', {}, 'n_dup_lines', 0L, "
+    counts += "'n_repeat_words', 0L, 'n_marks', 0L, 'n_capitals', 0L, 'n_lines', 1L) as quality_counts"
+    rows = spark.range(5000).selectExpr("'en' as lang", "'prose' as source", counts.format("0L"))
+    for n in sizes:
+        rows = rows.union(spark.range(n).selectExpr("'en' as lang", f"'{n}' as source", counts.format("40L")))
+    found = rows_by_id(quality_rules.group_thresholds(rows), "t_source")
+    limits = [found[str(n)]["max_symbols_per_word"] for n in sizes]
+    assert limits == sorted(limits) and limits[0] < 0.2 and 0.2 < limits[1] < limits[2] < 1 < limits[4]
+    assert limits[5] - limits[4] < 0.01
+
+
 def print_of(text):
     w = words("".join(c.lower() if c.isascii() else c for c in text or ""))
     runs = [" ".join(w[i : i + 3]) for i in range(len(w) - 2)] or ([" ".join(w)] if w else [])
