@@ -229,15 +229,23 @@ def near_duplicate_groups(
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
-    """One row of each group of near-duplicates: the one with the least id."""
-    groups = near_duplicate_groups(docs.select("doc_id", "text"))
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    first = Window.partitionBy("doc_id").orderBy(F.lit(0))
+    """One row of each group of near-duplicates: the one with the least id.
+
+    Ids may be null or shared by different texts, so a row is known by its id and text together."""
+    text_hash = F.xxhash64("text")
+    key = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", text_hash.alias("text_hash"))  # null ids come last
+    groups = near_duplicate_groups(docs.select(key.alias("doc_id"), "text"))
+    kept = groups.filter("doc_id = component_id").select(
+        F.col("doc_id.doc_id").alias("kept_id"), F.col("doc_id.text_hash").alias("kept_hash")
+    )
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("_text_hash") == F.col("kept_hash"))
+    first = Window.partitionBy("doc_id", "_text_hash").orderBy(F.lit(0))
     return (
-        docs.join(kept.distinct(), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+        docs.withColumn("_text_hash", text_hash)
+        .join(kept.distinct(), same, "left_semi")
         .withColumn("_copy", F.row_number().over(first))
         .filter("_copy = 1")
-        .drop("_copy")
+        .drop("_copy", "_text_hash")
     )
 
 

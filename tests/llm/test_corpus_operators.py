@@ -123,6 +123,14 @@ def test_near_duplicate_groups(docs):
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    # made up: ids that are missing or shared by different texts, and copies under such ids
+    texts = [" ".join(f"{w}{i}" for i in range(30)) for w in ("mill", "river", "green", "hill")]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3]), (8, texts[0])]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(kept) == 4 and {(r["text"], r["doc_id"]) for r in kept} == set(zip(texts, (8, None, 7, 7)))
+
+
 @pytest.mark.parametrize("crowded", [1, 64])
 @pytest.mark.parametrize("distance", [1, 2])
 def test_search_finds_every_link(spark, monkeypatch, crowded, distance):
