@@ -12,7 +12,7 @@ size; Spark tasks get them with the function and score their rows on Arrow
 batches, with no shuffle.
 
 Fitting takes at most ``max_rows`` labelled texts of each class, chosen by a hash
-of their id, and at most ``max_chars`` characters of each; scoring has no limit.
+of their id, and reads them whole; scoring has no limit.
 
 Odd input: a null or empty text gets the score of an empty text, which the curve
 defines like any other; equal texts get equal scores; an empty table gives an
@@ -91,9 +91,7 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2, steps: int = 10
     return w
 
 
-def fit_compression_model(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 2000, max_chars: int = 20_000
-) -> CompressionModel:
+def fit_compression_model(docs: DataFrame, labels: DataFrame, max_rows: int = 2000) -> CompressionModel:
     """Fit on the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, label 0/1) marks, at
     most ``max_rows`` of each label.
 
@@ -104,7 +102,7 @@ def fit_compression_model(
     chosen = [labels.filter(F.col("label") == k).orderBy(*by_hash).limit(max_rows) for k in (1, 0)]
     # at most 2 * max_rows ids, so they can go to every task that reads texts
     picked = F.broadcast(chosen[0].union(chosen[1]).select("doc_id", "label"))
-    rows = docs.join(picked, "doc_id").select("doc_id", "label", F.substring("text", 1, max_chars).alias("text"))
+    rows = docs.join(picked, "doc_id").select("doc_id", "label", "text")
     texts: dict[int, list[bytes]] = {1: [], 0: []}
     for r in sorted(rows.collect(), key=lambda r: (binascii.crc32(str(r["doc_id"]).encode()), r["doc_id"])):
         if r["text"]:

@@ -137,12 +137,12 @@ def other_spellings(value: str, kind: int, turn: int) -> str:
     return value
 
 
-def fit_pii_model(docs: DataFrame, max_rows: int = 6000, max_chars: int = 20_000, steps: int = TRAIN_STEPS) -> CharTagger:
-    """Train on at most ``max_rows`` texts of ``docs`` (chosen by a hash of their id, at most ``max_chars``
-    characters of each), labelled with the spans of the patterns; half of the spans are respelled."""
+def fit_pii_model(docs: DataFrame, max_rows: int = 6000, steps: int = TRAIN_STEPS) -> CharTagger:
+    """Train on at most ``max_rows`` texts of ``docs`` (chosen by a hash of their id), labelled with
+    the spans of the patterns; half of the spans are respelled."""
     chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     # at most max_rows ids, so they can go to every task that reads texts
-    rows = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", F.substring("text", 1, max_chars).alias("text"))
+    rows = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "text")
     rng = np.random.default_rng(0)
     with_span, without = [], []
     for row in sorted(rows.limit(max_rows).collect(), key=lambda r: (str(r["doc_id"]), r["text"] or "")):

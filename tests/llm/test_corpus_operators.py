@@ -313,6 +313,20 @@ def test_conversations_round_trip(spark):
     assert chat_tree.format_and_read_back(frame.limit(0), TOKENIZERS).count() == 0
 
 
+def test_fitting_reads_texts_to_their_end(spark):
+    # made up: texts of both labels begin alike and differ only after 30,000 characters; one address stands there too
+    rng = np.random.default_rng(0)
+    prose = lambda: " ".join(rng.choice(["river", "mill", "over", "the", "and", "green", "walked", "slowly"], 6000))
+    junk = lambda: "".join(rng.choice(list("#*$%&|<>"), 20_000))
+    rows = [(i, prose() + (prose() if i % 2 else junk()), i % 2) for i in range(24)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = compression_quality.fit_compression_model(frame.select("doc_id", "text"), frame.filter("doc_id < 16"))
+    found = rows_by_id(compression_quality.score_quality(frame, model))
+    assert all((found[i]["quality_score"] > 0.5) == bool(i % 2) for i in range(16, 24))
+    late = frame.selectExpr("doc_id", "concat(text, ' user', doc_id, '@mail.example.com') as text")
+    assert pii.fit_pii_model(late, steps=1).weights["bias"][0] < 1e6  # it had spans to learn from
+
+
 def test_compression_quality(spark):
     rng = np.random.default_rng(0)
     prose = lambda: " ".join(rng.choice(["river", "mill", "over", "the", "and", "green", "walked", "slowly"], 80))
