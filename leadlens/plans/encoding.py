@@ -6,9 +6,9 @@ seen, the bare column name where an answer is missing (it always encodes as 0),
 ``category_<key>`` / ``action_<key>`` per map key.  Names are sorted by code
 point and their positions are the vector indices.  Unseen values are ignored.
 
-The vocabulary is model metadata: it is collected to the driver (with a size
-guard) and stored as a parameter of the encoder stage, so a saved pipeline
-carries its own frozen action list.
+Every row holds its features as one array of (feature, value) pairs, so plans have the
+same columns for ten names and for millions.  As a table the vocabulary stays distributed.
+A model must carry its names, so only fitting a model collects them.
 """
 
 from __future__ import annotations
@@ -16,101 +16,75 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import keyword_only
-from pyspark.ml import Estimator, Model, Transformer
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml import Estimator, Model
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.functions.expressions import tag_array
-from leadlens.operators.activity import MAX_VOCABULARY, NUMERIC_FEATURES
+from leadlens.functions.ranking import global_row_number
+from leadlens.functions.vectors import sparse_columns
+from leadlens.operators.activity import NUMERIC_FEATURES
 from leadlens.sources.tables import QUESTIONNAIRE_COLUMNS
 
 TAG_PREFIX = "required_feature_"
 CATEGORY_PREFIX = "category_"
 ACTION_PREFIX = "action_"
+#: How the name of a feature begins, by the kind and source of its entry.
+PREFIXES = {"tag": TAG_PREFIX, "category": CATEGORY_PREFIX, "action": ACTION_PREFIX}
+PAIRS = "array<struct<feature:string,value:double>>"
+VECTOR = pa.struct([("type", pa.int8()), ("size", pa.int32()), ("indices", pa.list_(pa.int32())), ("values", pa.list_(pa.float64()))])
 
 
 # ---------------------------------------------------------------- vocabulary
 
 
-def vocabulary_entries(rows: DataFrame) -> list[tuple[str, str, str, str]]:
-    """(kind, source, key, name) for every feature seen in ``rows``, sorted by name."""
-    answers = (
-        rows.select(
-            F.explode(
-                F.array(*[F.struct(F.lit(c).alias("source"), F.col(c).alias("key")) for c in QUESTIONNAIRE_COLUMNS])
-            ).alias("a")
-        )
-        .select("a.source", "a.key")
-        .where(F.col("key").isNotNull())
-        .distinct()
-        .select(F.lit("answer").alias("kind"), "source", "key")
-    )
-    missing = (
-        rows.select(
-            F.explode(
-                F.array(*[F.struct(F.lit(c).alias("source"), F.col(c).isNull().alias("gap")) for c in QUESTIONNAIRE_COLUMNS])
-            ).alias("a")
-        )
-        .where(F.col("a.gap"))
-        .select(F.lit("missing").alias("kind"), F.col("a.source").alias("source"), F.lit("").alias("key"))
-        .distinct()
-    )
-    tags = (
-        rows.select(F.explode(tag_array("required_features")).alias("key"))
-        .distinct()
-        .select(F.lit("tag").alias("kind"), F.lit("required_features").alias("source"), "key")
-    )
-    cats = (
-        rows.select(F.explode(F.map_keys("category_counts")).alias("key"))
-        .distinct()
-        .select(F.lit("category").alias("kind"), F.lit("category_counts").alias("source"), "key")
+def vocabulary_table(rows: DataFrame) -> DataFrame:
+    """(kind, source, key, feature) for every feature seen in ``rows``, found in one pass."""
+
+    def entry(kind: str, source: str, key: Column, feature: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.lit(source).alias("source"), key.alias("key"), feature.alias("feature"))
+
+    def keyed(kind: str, source: str, keys: Column) -> Column:
+        found = F.transform(keys, lambda k: entry(kind, source, k, F.concat(F.lit(PREFIXES[kind]), k)))
+        return F.coalesce(found, F.array().cast("array<struct<kind:string,source:string,key:string,feature:string>>"))
+
+    answers = F.array(
+        *[
+            F.when(F.col(c).isNull(), entry("missing", c, F.lit(""), F.lit(c))).otherwise(
+                entry("answer", c, F.col(c), F.concat(F.lit(f"{c}="), F.col(c)))
+            )
+            for c in QUESTIONNAIRE_COLUMNS
+        ]
     )
-    acts = (
-        rows.select(F.explode(F.map_keys("action_counts")).alias("key"))
-        .distinct()
-        .select(F.lit("action").alias("kind"), F.lit("action_counts").alias("source"), "key")
+    seen = F.concat(
+        answers,
+        keyed("tag", "required_features", tag_array("required_features")),
+        keyed("category", "category_counts", F.map_keys("category_counts")),
+        keyed("action", "action_counts", F.map_keys("action_counts")),
     )
-    found = answers.unionByName(missing).unionByName(tags).unionByName(cats).unionByName(acts).collect()
-    if len(found) > MAX_VOCABULARY:
-        raise ValueError(f"the vocabulary has {len(found)} names; the limit is {MAX_VOCABULARY}")
-    entries = [(r["kind"], r["source"], r["key"], _name(r["kind"], r["source"], r["key"])) for r in found]
-    entries += [("number", n, "", n) for n in NUMERIC_FEATURES]
-    by_name: dict[str, tuple[str, str, str, str]] = {}
-    for e in entries:
-        by_name.setdefault(e[3], e)
-    return [by_name[n] for n in sorted(by_name)]
-
-
-def _name(kind: str, source: str, key: str) -> str:
-    if kind == "answer":
-        return f"{source}={key}"
-    if kind == "missing":
-        return source
-    if kind == "tag":
-        return TAG_PREFIX + key
-    if kind == "category":
-        return CATEGORY_PREFIX + key
-    if kind == "action":
-        return ACTION_PREFIX + key
-    return key
-
-
-def vocabulary_frame(spark: SparkSession, entries: Sequence[tuple[str, str, str, str]]) -> DataFrame:
-    """The vocabulary as a (feature, index) table."""
-    return spark.createDataFrame(
-        [(e[3], i) for i, e in enumerate(entries)], "feature string, index int"
+    numbers = rows.sparkSession.createDataFrame(
+        [("number", n, "", n) for n in NUMERIC_FEATURES], "kind string, source string, key string, feature string"
     )
+    return rows.select(F.explode(seen).alias("e")).select("e.*").distinct().union(numbers)
+
+
+def vocabulary_entries(rows: DataFrame) -> list[tuple[str, str, str, str]]:
+    """The vocabulary of ``rows`` as (kind, source, key, name) in index order, for a model to carry."""
+    return sorted((tuple(r) for r in vocabulary_table(rows).toLocalIterator()), key=lambda e: e[3])
 
 
 def fit_feature_vocabulary(training_rows: DataFrame, split: str | None = "train") -> DataFrame:
     """The sorted feature names of the training rows with their positions."""
     rows = training_rows if split is None else training_rows.where(F.col("split") == split)
-    return vocabulary_frame(training_rows.sparkSession, vocabulary_entries(rows))
+    ranked = global_row_number(vocabulary_table(rows).select("feature"), [F.col("feature")])
+    return ranked.select("feature", (F.col("rank") - 1).cast("int").alias("index"))
 
 
 def action_list(entries: Sequence[tuple[str, str, str, str]]) -> list[str]:
@@ -125,56 +99,50 @@ def category_keys(entries: Sequence[tuple[str, str, str, str]]) -> list[str]:
 # ---------------------------------------------------------------- encoding
 
 
-def entry_value(kind: str, source: str, key: str) -> Column:
-    """The value of one vocabulary feature for a training-table row."""
-    if kind == "answer":
-        return F.when(F.col(source) == F.lit(key), 1.0).otherwise(0.0)
-    if kind == "missing":
-        return F.lit(0.0)
-    if kind == "tag":
-        return F.when(F.array_contains(F.col("_tags"), F.lit(key)), 1.0).otherwise(0.0)
-    if kind in ("category", "action"):
-        return F.coalesce(F.element_at(F.col(source), F.lit(key)).cast("double"), F.lit(0.0))
-    return F.coalesce(F.col(source).cast("double"), F.lit(0.0))
-
-
-def encode_features_long(training_rows: DataFrame, entries: Sequence[tuple[str, str, str, str]]) -> DataFrame:
-    """Every non-zero feature of every row in long form: user_id, split, index,
-    feature, value.  Features outside the vocabulary are dropped by the join
-    with the (small, size-checked) vocabulary table."""
-    pairs = [
-        F.when(
-            F.col(c).isNotNull(),
-            F.struct(F.concat(F.lit(f"{c}="), F.col(c)).alias("feature"), F.lit(1.0).alias("value")),
-        )
-        for c in QUESTIONNAIRE_COLUMNS
-    ] + [F.struct(F.lit(n).alias("feature"), F.col(n).cast("double").alias("value")) for n in NUMERIC_FEATURES]
-    tag_pairs = F.transform(
-        tag_array("required_features"),
-        lambda t: F.struct(F.concat(F.lit(TAG_PREFIX), t).alias("feature"), F.lit(1.0).alias("value")),
-    )
+def feature_pairs() -> Column:
+    """The features of a training-table row that are not zero, as (feature, value) pairs."""
 
-    def map_pairs(col: str, prefix: str) -> Column:
-        return F.transform(
-            F.map_entries(F.col(col)),
-            lambda e: F.struct(
-                F.concat(F.lit(prefix), e["key"]).alias("feature"), e["value"].cast("double").alias("value")
-            ),
-        )
-
-    allpairs = F.concat(
-        F.filter(F.array(*pairs), lambda p: p.isNotNull()),
-        tag_pairs,
-        map_pairs("category_counts", CATEGORY_PREFIX),
-        map_pairs("action_counts", ACTION_PREFIX),
-    )
-    long = (
-        training_rows.select("user_id", "split", F.explode(allpairs).alias("p"))
-        .select("user_id", "split", "p.feature", "p.value")
-        .where(F.col("value") != 0)
+    def pair(feature: Column, value: Column) -> Column:
+        return F.struct(feature.alias("feature"), value.cast("double").alias("value"))
+
+    def counts(col: str, prefix: str) -> Column:
+        found = F.transform(F.map_entries(F.col(col)), lambda e: pair(F.concat(F.lit(prefix), e["key"]), e["value"]))
+        return F.coalesce(found, F.array().cast(PAIRS))
+
+    answers = [pair(F.concat(F.lit(f"{c}="), F.col(c)), F.lit(1.0)) for c in QUESTIONNAIRE_COLUMNS]
+    numbers = [pair(F.lit(n), F.col(n)) for n in NUMERIC_FEATURES]
+    tags = F.transform(tag_array("required_features"), lambda t: pair(F.concat(F.lit(TAG_PREFIX), t), F.lit(1.0)))
+    every = F.concat(
+        F.array(*answers, *numbers), tags, counts("category_counts", CATEGORY_PREFIX), counts("action_counts", ACTION_PREFIX)
     )
-    vocab = F.broadcast(vocabulary_frame(training_rows.sparkSession, entries))
-    return long.join(vocab, on="feature", how="inner").select("user_id", "split", "index", "feature", "value")
+    return F.filter(every, lambda p: p["feature"].isNotNull() & (p["value"] != 0))
+
+
+def encode_features_long(training_rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Every non-zero feature of every row in long form: user_id, split, index, feature,
+    value.  Features outside ``vocabulary`` (feature, index) are dropped by the join."""
+    long = training_rows.select("user_id", "split", F.explode(feature_pairs()).alias("p")).select("user_id", "split", "p.*")
+    return long.join(vocabulary, on="feature").select("user_id", "split", "index", "feature", "value")
+
+
+def _vector_maker(names: Sequence[str]):
+    """A column function from (feature, value) pairs to sparse vectors over ``names``."""
+    known = pa.array(names, pa.string())
+
+    @F.arrow_udf(VectorUDT())
+    def vectors(pairs: pa.Array) -> pa.Array:
+        flat = pairs.flatten()
+        index = pc.fill_null(pc.index_in(flat.field("feature"), value_set=known), -1).to_numpy()
+        row = np.repeat(np.arange(len(pairs)), pairs.value_lengths().to_numpy())
+        order = np.lexsort((index, row))
+        order = order[index[order] >= 0]
+        ends = np.concatenate([[0], np.cumsum(np.bincount(row[order], minlength=len(pairs)))]).astype(np.int32)
+        indices = pa.ListArray.from_arrays(ends, pa.array(index[order], pa.int32()))
+        values = pa.ListArray.from_arrays(ends, pa.array(flat.field("value").to_numpy()[order]))
+        kind, size = np.zeros(len(pairs), np.int8), np.full(len(pairs), len(known), np.int32)
+        return pa.StructArray.from_arrays([pa.array(kind), pa.array(size), indices, values], fields=list(VECTOR))
+
+    return vectors
 
 
 class _HasVocabulary(Params):
@@ -200,13 +168,8 @@ class LeadEncoder(Model, _HasVocabulary, DefaultParamsReadable, DefaultParamsWri
         self._set(**self._input_kwargs)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        entries = self.entries()
-        out = self.getOrDefault(self.outputCol)
-        tmp = [f"_lf{i}" for i in range(len(entries))]
-        staged = dataset.withColumn("_tags", tag_array("required_features"))
-        staged = staged.withColumns({t: entry_value(*e[:3]) for t, e in zip(tmp, entries)})
-        assembled = VectorAssembler(inputCols=tmp, outputCol=out).transform(staged)
-        return assembled.drop("_tags", *tmp)
+        vectors = _vector_maker([e[3] for e in self.entries()])
+        return dataset.withColumn(self.getOrDefault(self.outputCol), vectors(feature_pairs()))
 
 
 class LeadVocabulary(Estimator, _HasVocabulary, DefaultParamsReadable, DefaultParamsWritable):
@@ -230,7 +193,14 @@ def encoder_for(entries: Sequence[tuple[str, str, str, str]], output: str = "fea
 def decode_features(encoded: DataFrame, encoder: LeadEncoder) -> DataFrame:
     """user_id, split and ``features``: the names and values of all non-zero positions of each row's
     vector, named by the vocabulary that ``encoder`` carries."""
-    names = F.lit([e[3] for e in encoder.entries()]).cast("array<string>")
-    values = vector_to_array(F.col(encoder.getOrDefault("outputCol")))
-    pairs = F.filter(F.zip_with(names, values, lambda n, v: F.struct(n.alias("name"), v.alias("value"))), lambda p: p["value"] != 0)
-    return encoded.select("user_id", "split", F.map_from_entries(pairs).alias("features"))
+    names = pa.array([e[3] for e in encoder.entries()], pa.string())
+
+    @F.arrow_udf("map<string,double>")
+    def named(positions: pa.Array, values: pa.Array) -> pa.Array:
+        value = values.flatten().to_numpy()
+        stored = value != 0
+        row = np.repeat(np.arange(len(positions)), positions.value_lengths().to_numpy())[stored]
+        ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=len(positions)))]).astype(np.int32)
+        return pa.MapArray.from_arrays(ends, names.take(positions.flatten().filter(pa.array(stored))), pa.array(value[stored]))
+
+    return encoded.select("user_id", "split", named(*sparse_columns(encoder.getOrDefault("outputCol"))).alias("features"))

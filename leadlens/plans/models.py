@@ -45,7 +45,7 @@ from leadlens.sources.tables import read_activity, read_leads
 SEED = 1
 # Encoded rows per partition for model fitting: iterative fits pay a fixed
 # cost per partition and iteration, so small tables use few partitions.
-ROWS_PER_PARTITION = 250_000
+ROWS_PER_PARTITION = 10_000
 
 
 def encode(rows: DataFrame, entries: Sequence[tuple[str, str, str, str]]) -> DataFrame:
@@ -176,7 +176,7 @@ def run_fit_feature_vocabulary(spark: SparkSession, base: str) -> DataFrame:
 
 def run_encode_features_long(spark: SparkSession, base: str) -> DataFrame:
     rows = training_rows(spark, base)
-    return encode_features_long(rows, vocabulary_entries(rows.where(F.col("split") == "train")))
+    return encode_features_long(rows, fit_feature_vocabulary(rows))
 
 
 def run_decode_features(spark: SparkSession, base: str) -> DataFrame:

@@ -23,7 +23,7 @@ def test_vocabulary_is_sorted_and_long_form_matches(spark, rows):
     vocab = fit_feature_vocabulary(rows.rows).orderBy("index").collect()
     names = [r["feature"] for r in vocab]
     assert names == sorted(names) and [r["index"] for r in vocab] == list(range(len(names)))
-    long = encode_features_long(rows.rows, rows.entries)
+    long = encode_features_long(rows.rows, fit_feature_vocabulary(rows.rows))
     assert long.where(F.col("value") == 0).count() == 0
     # the long form and the model's vectors hold the same non-zero values
     dense = {
