@@ -161,7 +161,8 @@ def overlap_links(prints: DataFrame, nodes: DataFrame, percent: int) -> DataFram
         (size - shared + 1).alias("keep"), F.explode("sketch").alias("value"),
     )
     lists = materialise(_rarest(entries), "sketch-lists")
-    met = nodes.join(lists.select("node").distinct(), "node", "left_semi").select("row_no")
+    # Written first, so that Spark knows its size and moves no whole sets when it is small.
+    met = materialise(nodes.join(lists.select("node").distinct(), "node", "left_semi").select("row_no"), "candidate-rows")
     sets = materialise(prints.join(met, "row_no", "left_semi").select("node", "sketch", "rest"), "candidate-sets")
     longest = CROWDED
     pairs, links = [_short_list_pairs(lists, longest)], []
