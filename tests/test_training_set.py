@@ -40,3 +40,12 @@ def test_splits_are_disjoint_and_weights_balance(spark, sf001):
     w = ts.lead_class_weights(leads).collect()
     n = sum(r["rows"] for r in w)
     assert abs(sum(r["rows"] * r["weight"] for r in w) - n) < 1e-9
+
+
+def test_each_event_is_counted_once_for_all_cutoffs(spark, sf001):
+    """The log is aggregated by one set of expressions, not by one per cutoff."""
+    table = ts.build_training_set(read_leads(spark, sf001), read_activity(spark, sf001))
+    spark.conf.set("spark.sql.debug.maxToStringFields", 1000)
+    plan = table._jdf.queryExecution().optimizedPlan().toString()
+    spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert plan.count(f"= {act.FEATURE_VIEW_ACTION})") == 1
