@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from leadlens.operators.activity import FEATURE_VIEW_ACTION
 from leadlens.session import fresh_work_path
 from leadlens.sources.tables import ACTIVITY_SCHEMA
-from leadlens.streaming import single_file_glob
+from leadlens.streaming import landed_files, single_file_glob
 from leadlens.streaming.sinks import batch_writer, latest_by_key
 
 COLUMNS = ["user_id", "events", "first_event", "last_event", "feature_views", "total_duration"]
@@ -29,9 +29,9 @@ def activity_totals(events: DataFrame) -> DataFrame:
     )
 
 
-def start_activity_counts(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_trigger: int = 1):
+def start_activity_counts(spark: SparkSession, source: str, out: str, checkpoint: str):
     """Start the stream (available files, then stop) and return the query."""
-    events = spark.readStream.schema(ACTIVITY_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+    events = landed_files(spark, ACTIVITY_SCHEMA, source)
     return (
         activity_totals(events)
         .writeStream.outputMode("update")

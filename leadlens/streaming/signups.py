@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from leadlens.session import fresh_work_path
 from leadlens.sources.new_leads import validated
 from leadlens.sources.tables import NEW_LEADS_SCHEMA
-from leadlens.streaming import single_file_glob
+from leadlens.streaming import landed_files, single_file_glob
 from leadlens.streaming.sinks import batch_writer, latest_by_key
 
 
@@ -27,8 +27,8 @@ def kept_signups(lines: DataFrame) -> DataFrame:
     )
 
 
-def start_signups(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_trigger: int = 1):
-    lines = spark.readStream.schema(NEW_LEADS_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+def start_signups(spark: SparkSession, source: str, out: str, checkpoint: str):
+    lines = landed_files(spark, NEW_LEADS_SCHEMA, source)
     return (
         kept_signups(lines)
         .writeStream.outputMode("update")

@@ -74,3 +74,12 @@ def test_arrival_scores_equal_batch_scores(spark, sf001):
     files = ingest_new_lead_files(new).select("user_id", "file_name")
     expected = batch.join(files, on="user_id")
     assert sorted(spark_rows(got)) == sorted(spark_rows(expected.select(*got.columns)))
+
+
+def test_waiting_files_are_read_together(spark, sf001):
+    work = tempfile.mkdtemp(prefix="stream-")
+    activity = read_activity(spark, sf001)
+    activity.repartition(5).write.parquet(f"{work}/landing")
+    got = ac.stream_activity_counts(spark, f"{work}/landing", f"{work}/out", f"{work}/checkpoint")
+    assert sorted(spark_rows(got)) == sorted(spark_rows(ac.activity_totals(activity)))
+    assert len([f for f in os.listdir(f"{work}/out") if f.startswith("batch_id=")]) == 1
